@@ -62,24 +62,24 @@ class PreparedHistory:
 
     @cached_property
     def anchors(self) -> DataFrame:
-        """Per user: ``m`` (order anchor), ``M`` (line anchor), ``has_train``."""
+        """Per user: ``order_anchor`` (m), ``line_anchor`` (M) and ``has_train``."""
         holds_line = (
             self.prior.select("order_id").distinct().withColumn("_has_line", F.lit(True))
         )
         o = self.clean_orders.join(holds_line, "order_id", "left")
         is_prior = F.col("eval_set") == PRIOR
         return o.groupBy("user_id").agg(
-            F.max(F.when(is_prior, F.col("order_number"))).alias("m"),
-            F.max(F.when(is_prior & F.col("_has_line"), F.col("order_number"))).alias("M"),
+            F.max(F.when(is_prior, F.col("order_number"))).alias("order_anchor"),
+            F.max(F.when(is_prior & F.col("_has_line"), F.col("order_number"))).alias("line_anchor"),
             F.max(F.col("eval_set") == TRAIN).alias("has_train"),
         )
 
     @cached_property
     def order_anchor(self) -> DataFrame:
-        """Per user: ``m`` and ``has_train`` only (no line scan needed)."""
+        """Per user: ``order_anchor`` and ``has_train`` only (no line scan needed)."""
         o = self.clean_orders
         return o.groupBy("user_id").agg(
-            F.max(F.when(F.col("eval_set") == PRIOR, F.col("order_number"))).alias("m"),
+            F.max(F.when(F.col("eval_set") == PRIOR, F.col("order_number"))).alias("order_anchor"),
             F.max(F.col("eval_set") == TRAIN).alias("has_train"),
         )
 
@@ -113,8 +113,8 @@ def recent_orders_wide(prepared: PreparedHistory, n: int = WINDOW) -> DataFrame:
     ``days_since_prior_order_n1..nn``. A slot with no order row (below 1, or
     a hole in the numbering) has NULL id and gap.
     """
-    o = prepared.orders_with(prepared.order_anchor).where(F.col("m").isNotNull())
-    slot = F.col("m") - F.col("order_number") + 1
+    o = prepared.orders_with(prepared.order_anchor).where(F.col("order_anchor").isNotNull())
+    slot = F.col("order_anchor") - F.col("order_number") + 1
     o = o.withColumn("_slot", slot).where((F.col("_slot") >= 1) & (F.col("_slot") <= n))
     ids = [
         F.max(F.when(F.col("_slot") == k, F.col("order_id"))).alias(f"order_id_n{k}")
@@ -126,7 +126,7 @@ def recent_orders_wide(prepared: PreparedHistory, n: int = WINDOW) -> DataFrame:
         )
         for k in range(1, n + 1)
     ]
-    return o.groupBy("user_id", "m", "has_train").agg(*ids, *gaps)
+    return o.groupBy("user_id", "order_anchor", "has_train").agg(*ids, *gaps)
 
 
 def recent_order_slots(prepared: PreparedHistory, n: int = WINDOW) -> DataFrame:
@@ -134,9 +134,9 @@ def recent_order_slots(prepared: PreparedHistory, n: int = WINDOW) -> DataFrame:
 
     Computed from ``m`` (holes do not matter); NULL where below 1.
     """
-    a = prepared.order_anchor.where(F.col("m").isNotNull())
+    a = prepared.order_anchor.where(F.col("order_anchor").isNotNull())
     cols = [
-        F.when(F.col("m") - (k - 1) >= 1, F.col("m") - (k - 1)).alias(f"order_number_n{k}")
+        F.when(F.col("order_anchor") - (k - 1) >= 1, F.col("order_anchor") - (k - 1)).alias(f"order_number_n{k}")
         for k in range(1, n + 1)
     ]
     return a.select("user_id", *cols)
@@ -145,7 +145,7 @@ def recent_order_slots(prepared: PreparedHistory, n: int = WINDOW) -> DataFrame:
 def _pair_slot_counts(prepared: PreparedHistory, n: int, with_train: bool) -> DataFrame:
     """Per pair with prior lines: line counts per slot, oldest slot, label."""
     lines = prepared.lines(prepared.order_anchor, with_train=with_train)
-    slot = F.col("m") - F.col("order_number") + 1
+    slot = F.col("order_anchor") - F.col("order_number") + 1
     prior_line = ~F.col("is_train")
     aggs: list[Column] = [
         F.count_if((slot == k) & prior_line).alias(f"_cnt{k}") for k in range(1, n + 1)
@@ -323,8 +323,8 @@ def recency_rank(prepared: PreparedHistory) -> DataFrame:
         "product_id",
         "order_id",
         "order_number",
-        F.col("M").alias("max_order_number"),
-        (F.col("M") - F.col("order_number") + 1).alias("order_number_rev"),
+        F.col("line_anchor").alias("max_order_number"),
+        (F.col("line_anchor") - F.col("order_number") + 1).alias("order_number_rev"),
     )
 
 
@@ -336,7 +336,7 @@ def user_last_order(prepared: PreparedHistory) -> DataFrame:
 
 def _recency_stats(prepared: PreparedHistory, n: int) -> DataFrame:
     lines = prepared.lines(prepared.anchors)
-    r = F.col("M") - F.col("order_number") + 1
+    r = F.col("line_anchor") - F.col("order_number") + 1
     return lines.groupBy("user_id", "product_id").agg(
         F.count_if(r <= n).alias("_recent"), F.max(r).alias("_oldest")
     )

@@ -40,22 +40,28 @@ def build_session(master: str = "local[*]", app: str = "basketlens", **conf: str
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and stored tables of this session."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for checkpoints and stored intermediate tables.
+
+    Taken from the session: the SparkContext's checkpoint folder, else the
+    ``spark.checkpoint.dir`` setting, else a folder inside the session's
+    warehouse (``spark.sql.warehouse.dir``, shared storage on a cluster).
+    When the context has no checkpoint folder yet, it is set to this one.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for the cluster"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the session's checkpoint folder, or ``default`` where none is set."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = default
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+    """Use the session's checkpoint folder, or ``default`` where none is set (tests)."""
+    sc = spark.sparkContext
+    if not (sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+        sc.setCheckpointDir(default)
     return checkpoint_dir(spark)
 
 
