@@ -1,8 +1,9 @@
 """Boosted-tree model of the reorder label, fitted and scored with MLlib.
 
-The model reads four features in a fixed order; a missing minimum gap
-stays missing (NaN), which the trees route consistently, rather than
-becoming 0. Fitting is distributed by MLlib; the training frame is
+The model reads four features in a fixed order. MLlib trees reject NaN,
+so a missing value (a NULL minimum gap) is encoded inside the pipeline as
+``MISSING = -1.0``, below every real value (gaps and counts are never
+negative): a split can always separate "missing" from 0. Fitting is distributed by MLlib; the training frame is
 persisted while many trees are grown and released afterwards, and MLlib
 checkpoints its tree state to the session's checkpoint folder so a lost
 executor does not replay all earlier iterations.
@@ -11,12 +12,13 @@ executor does not replay all earlier iterations.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from basketlens.schemas import MODEL_FEATURES
 BOOSTED = "boosted_trees"
 UNDERSAMPLED = "undersampled_boosted_trees"
 CANDIDATES = (BOOSTED, UNDERSAMPLED)
+MISSING = -1.0
 
 
 @dataclass(frozen=True)
@@ -51,9 +54,16 @@ def feature_array(cols: Sequence[str] = MODEL_FEATURES) -> Column:
 
 
 def pipeline(params: BoostingParams = BoostingParams(), label: str = "y") -> Pipeline:
-    assembler = VectorAssembler(
-        inputCols=list(params.features), outputCol="features", handleInvalid="keep"
+    filled = [f"_m_{c}" for c in params.features]
+    fill = SQLTransformer(
+        statement="SELECT *, "
+        + ", ".join(
+            f"coalesce(CAST(`{c}` AS DOUBLE), {MISSING}D) AS `{m}`"
+            for c, m in zip(params.features, filled)
+        )
+        + " FROM __THIS__"
     )
+    assembler = VectorAssembler(inputCols=filled, outputCol="features", handleInvalid="error")
     gbt = GBTClassifier(
         featuresCol="features",
         labelCol=label,
@@ -67,7 +77,7 @@ def pipeline(params: BoostingParams = BoostingParams(), label: str = "y") -> Pip
         checkpointInterval=10,
         cacheNodeIds=True,
     )
-    return Pipeline(stages=[assembler, gbt])
+    return Pipeline(stages=[fill, assembler, gbt])
 
 
 def _labelled(df: DataFrame, label: str) -> DataFrame:
@@ -105,7 +115,7 @@ def predict_proba(model: PipelineModel, df: DataFrame, out: str = "probability")
     """``df`` plus the positive-class probability as a double column ``out``."""
     scored = model.transform(df)
     prob = vector_to_array(F.col("probability"))[1]
-    keep = [c for c in df.columns if c != out]
+    keep = [F.col(f"`{c}`") for c in df.columns if c != out]
     return scored.select(*keep, prob.alias(out))
 
 
@@ -158,27 +168,34 @@ def cross_validate(
     candidates: Sequence[str] = CANDIDATES,
     label: str = "y",
     keys: Sequence[str] = ("user_id", "product_id"),
+    parallelism: int = 4,
 ) -> DataFrame:
     """``(candidate, fold, n_validation, auc)`` for every candidate and fold.
 
     Folds are stratified by label. For the under-sampled candidate only the
-    fitting rows are cut; validation folds are scored in full. The loop over
-    candidates and folds runs on the driver, each fit and score is a Spark job.
+    fitting rows are cut; validation folds are scored in full. Each fit and
+    score is a distributed Spark job; up to ``parallelism`` of them are
+    submitted at once from driver threads (as MLlib's CrossValidator does),
+    which keeps the cluster busy while small per-tree jobs are scheduled.
     """
     spark = train.sparkSession
     folded = stratified_folds(train, label, keys, k, params.seed).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    results = []
+
+    def run(task):
+        candidate, fold = task
+        fit_rows = folded.where(F.col("fold") != fold).drop("fold")
+        valid = folded.where(F.col("fold") == fold).drop("fold")
+        model = fit_pipeline(fit_rows, candidate == UNDERSAMPLED, params, label, keys)
+        scored = predict_proba(model, valid, "_p")
+        row = roc_auc(scored, "_p", label).first()
+        return (candidate, fold, int(row["n_pos"] + row["n_neg"]), row["auc"])
+
+    tasks = [(c, f) for c in candidates for f in range(k)]
     try:
-        for candidate in candidates:
-            for fold in range(k):
-                fit_rows = folded.where(F.col("fold") != fold).drop("fold")
-                valid = folded.where(F.col("fold") == fold).drop("fold")
-                model = fit_pipeline(fit_rows, candidate == UNDERSAMPLED, params, label, keys)
-                scored = predict_proba(model, valid, "_p")
-                row = roc_auc(scored, "_p", label).first()
-                results.append((candidate, fold, int(row["n_pos"] + row["n_neg"]), row["auc"]))
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(run, tasks))
     finally:
         folded.unpersist()
     return spark.createDataFrame(

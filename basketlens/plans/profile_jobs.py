@@ -143,3 +143,46 @@ def undersample_majority(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
     folds = S.stratified_folds(training_rows(spark, folder))
     return folds.select("user_id", "product_id", "y", "fold")
+
+
+def profile_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The exploration job: every profile of the feature table, stored.
+
+    The feature table is built once and stored; each analysis (null counts,
+    row counts, correlations, class balance, distinct counts, histograms,
+    label rates, z-scores, PCA and per-class binning of the components) is
+    computed from the stored table and written to ``out/<analysis>``.
+    Returns ``(analysis, n_rows)`` for each table written.
+    """
+    from basketlens.session import scratch_path
+    from basketlens.sources.sinks import write_table
+
+    out = out or scratch_path(spark, "profile")
+    write_table(feature_table(spark, folder), f"{out}/features")
+    f = spark.read.parquet(f"{out}/features")
+    proj = P.pca_projection(f)
+    labelled = proj.join(f.select("user_id", "product_id", "y"), ["user_id", "product_id"])
+    analyses = {
+        "null_counts": P.null_counts(f),
+        "row_counts": P.row_counts(clean_orders(read_table(spark, folder, "user_orders"))),
+        "correlation_matrix": P.correlation_matrix(f),
+        "value_shares": P.value_shares(f, "y"),
+        "distinct_counts": P.distinct_counts(f),
+        "histogram_days_max": P.histogram(f, "useritem_order_days_max_n5", 20),
+        "density_by_chance": P.density_histogram(f, "order_ratio_by_chance_n5", 20),
+        "class_histogram_days_min": P.class_histogram(f, "useritem_order_days_min_n5", "y", 50),
+        "feature_label_rates": P.feature_label_rates(f, MODEL_FEATURES),
+        "standardized": P.standardize(f, MODEL_FEATURES),
+        "pca_projection": proj,
+        "pca_class_histograms": P.class_histogram(labelled, "pc_1", "y", 50)
+        .select(F.lit("pc_1").alias("component"), "*")
+        .unionByName(
+            P.class_histogram(labelled, "pc_2", "y", 50).select(F.lit("pc_2").alias("component"), "*")
+        ),
+        "pca_hexbin_counts": P.hexbin_counts(labelled, "pc_1", "pc_2", "y", 50),
+    }
+    report = []
+    for name, df in analyses.items():
+        write_table(df, f"{out}/{name}")
+        report.append((name, spark.read.parquet(f"{out}/{name}").count()))
+    return spark.createDataFrame(report, "analysis string, n_rows bigint")
