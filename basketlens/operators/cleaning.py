@@ -36,18 +36,34 @@ def nan_to_null(col: str | Column) -> Column:
 def clean_orders(orders: DataFrame) -> DataFrame:
     """One row per order id with a normalised ``eval_set`` and NaN gaps as NULL.
 
-    The de-duplication is a hash aggregate on ``order_id``; the line join
-    that follows is keyed on ``order_id`` too, so it reuses that partitioning.
+    ``eval_set`` is one of prior, train, test, or NULL for any other value.
+    The de-duplication is a hash aggregate on ``order_id``: the evaluation
+    set travels through it as a small integer code (a string would force a
+    sort-based aggregate), and the line join that follows is keyed on
+    ``order_id`` too, so it can reuse that partitioning.
     """
-    return orders.select(
+    norm = normalized_eval_set("eval_set")
+    code = F.when(norm == PRIOR, 1).when(norm == TRAIN, 2).when(norm == TEST, 3)
+    deduped = orders.select(
         "order_id",
         "user_id",
-        normalized_eval_set("eval_set").alias("eval_set"),
+        code.alias("_eval"),
         "order_number",
         "order_dow",
         "order_hour_of_day",
         nan_to_null("days_since_prior_order").alias("days_since_prior_order"),
     ).dropDuplicates(["order_id"])
+    label = F.when(F.col("_eval") == 1, PRIOR).when(F.col("_eval") == 2, TRAIN)
+    label = label.when(F.col("_eval") == 3, TEST)
+    return deduped.select(
+        "order_id",
+        "user_id",
+        label.alias("eval_set"),
+        "order_number",
+        "order_dow",
+        "order_hour_of_day",
+        "days_since_prior_order",
+    )
 
 
 def counted_lines(lines: DataFrame, orders: DataFrame, eval_set: str) -> DataFrame:

@@ -50,10 +50,15 @@ def null_counts(df: DataFrame) -> DataFrame:
 def row_counts(orders: DataFrame) -> DataFrame:
     """``(split_name, n)``: distinct orders overall ('all') and per evaluation set.
 
-    ``orders`` must be cleaned (one row per order, eval_set normalised). One
-    rollup aggregation gives both the per-set counts and the total.
+    ``orders`` are the delivered rows (copies share an order id). Evaluation
+    sets are compared trimmed and lower-cased. Orders are de-duplicated on
+    (eval_set, order_id) with a map-side combine, then one rollup gives the
+    per-set counts and the total.
     """
-    r = orders.rollup("eval_set").agg(
+    from basketlens.operators.cleaning import normalized_eval_set
+
+    distinct = orders.select(normalized_eval_set().alias("eval_set"), "order_id").distinct()
+    r = distinct.rollup("eval_set").agg(
         F.count(F.lit(1)).alias("n"), F.grouping("eval_set").alias("_g")
     )
     return r.select(

@@ -74,24 +74,46 @@ def fit_sampled_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "stage string, n_rows bigint, n_positive bigint, auc double")
 
 
+def fitted_candidate(spark: SparkSession, folder: str, candidate: str = M.BOOSTED) -> PipelineModel:
+    """``candidate`` fitted on the whole training side, stored once per input.
+
+    Every job that needs this fit (the refit of the search winner, holdout
+    predictions, importances) loads the same stored model, so their scores
+    agree exactly.
+    """
+    path = f"{model_store(spark, folder)}/fitted/{candidate}"
+    if path_exists(spark, f"{path}/metadata/_SUCCESS"):
+        return PipelineModel.load(path)
+    train, _ = split_features(spark, folder)
+    model = M.fit_pipeline(train, sampled=candidate == M.UNDERSAMPLED)
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def search_and_refit(spark: SparkSession, folder: str) -> str:
     """Cross-validate both candidates, store the per-fold table, refit the
-    best candidate on the whole training side and store it. Returns the store.
+    best candidate on the whole training side and record it. Returns the store.
     """
     store = model_store(spark, folder)
-    done = f"{store}/best_model/metadata"
-    if path_exists(spark, done) and path_exists(spark, f"{store}/cv_results/_SUCCESS"):
+    if path_exists(spark, f"{store}/best_candidate/_SUCCESS"):
         return store
-    train, _ = split_features(spark, folder)
-    cv = M.cross_validate(train)
-    write_table(cv, f"{store}/cv_results")
+    if not path_exists(spark, f"{store}/cv_results/_SUCCESS"):
+        train, _ = split_features(spark, folder)
+        write_table(M.cross_validate(train), f"{store}/cv_results")
     summary = M.summarize_cv(spark.read.parquet(f"{store}/cv_results"))
-    best = summary.where(F.col("rank") == 1).first()["candidate"]
-    model = M.fit_pipeline(train, sampled=best == M.UNDERSAMPLED)
-    model.write().overwrite().save(f"{store}/best_model")
+    best = summary.where(F.col("rank") == 1).select("candidate")
+    fitted_candidate(spark, folder, best.first()["candidate"])
+    write_table(best.coalesce(1), f"{store}/best_candidate")
     return store
 
 
+def load_best_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The model ``train_reorder_model`` chose and refit for this input, reloaded."""
+    store = search_and_refit(spark, folder)
+    best = spark.read.parquet(f"{store}/best_candidate").first()["candidate"]
+    return PipelineModel.load(f"{store}/fitted/{best}")
+
+
 def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
     """``(candidate, fold, n_validation, auc)``: the stored cross-validation table."""
     store = search_and_refit(spark, folder)
@@ -104,18 +126,13 @@ def train_reorder_model(spark: SparkSession, folder: str) -> DataFrame:
     return M.summarize_cv(spark.read.parquet(f"{store}/cv_results"))
 
 
-def load_best_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The model ``train_reorder_model`` saved for this input, reloaded."""
-    return PipelineModel.load(f"{search_and_refit(spark, folder)}/best_model")
-
-
 def evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """ROC area on the 30% holdout of the saved model and of the majority baseline.
 
     Writes the holdout probabilities with their keys next to the model.
     """
     store = search_and_refit(spark, folder)
-    model = PipelineModel.load(f"{store}/best_model")
+    model = load_best_model(spark, folder)
     train, test = split_features(spark, folder)
     scored = M.predict_proba(model, test).select(*KEYS, "y", "probability")
     write_table(scored, f"{store}/holdout_probabilities")
@@ -140,7 +157,7 @@ def evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
 def score_all_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Score every feature row with the saved model and store the scores."""
     store = search_and_refit(spark, folder)
-    model = PipelineModel.load(f"{store}/best_model")
+    model = load_best_model(spark, folder)
     scored = M.predict_proba(model, feature_table(spark, folder)).select(
         *KEYS, "up_pair", "probability"
     )
@@ -148,27 +165,16 @@ def score_all_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{store}/pair_scores")
 
 
-def _holdout_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """Boosted trees fitted on the training side, stored once per input."""
-    path = f"{model_store(spark, folder)}/holdout_boosted_trees"
-    if path_exists(spark, f"{path}/metadata"):
-        return PipelineModel.load(path)
-    train, _ = split_features(spark, folder)
-    model = M.fit_boosted_trees(train)
-    model.write().overwrite().save(path)
-    return model
-
-
 def predict_reorder_probability(spark: SparkSession, folder: str) -> DataFrame:
     """Positive-class probability for each holdout pair."""
     _, test = split_features(spark, folder)
-    model = _holdout_model(spark, folder)
+    model = fitted_candidate(spark, folder, M.BOOSTED)
     return M.predict_proba(model, test).select(*KEYS, "probability")
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Importances of the four features in the holdout model, ranked."""
-    return M.feature_importance(_holdout_model(spark, folder), spark)
+    return M.feature_importance(fitted_candidate(spark, folder, M.BOOSTED), spark)
 
 
 def save_load_model(spark: SparkSession, folder: str) -> DataFrame:

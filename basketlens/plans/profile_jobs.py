@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import profiling as P
 from basketlens.operators import sampling as S
-from basketlens.operators.cleaning import clean_orders
 from basketlens.operators.evaluation import roc_auc as _roc_auc
 from basketlens.operators.evaluation import roc_curve as _roc_curve
 from basketlens.plans.history_jobs import feature_table
@@ -20,7 +19,7 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return P.row_counts(clean_orders(read_table(spark, folder, "user_orders")))
+    return P.row_counts(read_table(spark, folder, "user_orders"))
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +163,7 @@ def profile_features(spark: SparkSession, folder: str, out: str | None = None) -
     labelled = proj.join(f.select("user_id", "product_id", "y"), ["user_id", "product_id"])
     analyses = {
         "null_counts": P.null_counts(f),
-        "row_counts": P.row_counts(clean_orders(read_table(spark, folder, "user_orders"))),
+        "row_counts": P.row_counts(read_table(spark, folder, "user_orders")),
         "correlation_matrix": P.correlation_matrix(f),
         "value_shares": P.value_shares(f, "y"),
         "distinct_counts": P.distinct_counts(f),
