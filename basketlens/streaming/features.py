@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketlens import schemas
 from basketlens.operators.history import PreparedHistory, reorder_features
 from basketlens.sources.bucketed_table import DEFAULT_BUCKETS, BucketedTable, bucket_of
+from basketlens.sources.fs import make_dirs
 from basketlens.sources.tables import OrderHistory
 
 ORDER_COLS = [f.name for f in schemas.ORDERS.fields]
@@ -71,6 +72,7 @@ def event_stream(
     """The three file streams as one stream of tagged events."""
 
     def read(folder, schema):
+        make_dirs(spark, folder)
         r = spark.readStream.schema(schema)
         if max_files:
             r = r.option("maxFilesPerTrigger", max_files)
