@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.functions.ranking import dense_index
 from basketlens.operators import history as H
-from basketlens.operators.cleaning import TRAIN, normalized_eval_set
+from basketlens.operators.cleaning import TRAIN
+from basketlens.operators.selection import drop_features, preview, sort_rows
+from basketlens.operators.selection import filter_subset as _filter_subset
 from basketlens.operators.history import PreparedHistory
 from basketlens.sources.tables import read_history, read_table
 
@@ -109,9 +110,7 @@ def pair_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows with ``position``: their 1-based place by (user_id, product_id)."""
-    f = feature_table(spark, folder)
-    indexed = dense_index(f, ["user_id", "product_id"], name="position")
-    return indexed.orderBy("position")
+    return sort_rows(feature_table(spark, folder), ("user_id", "product_id"), "position")
 
 
 def preview_features(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -120,20 +119,19 @@ def preview_features(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     ``orderBy().limit()`` plans as a distributed top-k (each task keeps
     ``n`` rows), not a full sort.
     """
-    return feature_table(spark, folder).orderBy("user_id", "product_id").limit(n)
+    return preview(feature_table(spark, folder), ("user_id", "product_id"), n)
 
 
 def filter_subset(
     spark: SparkSession, folder: str, value: str = TRAIN, column: str = "eval_set"
 ) -> DataFrame:
     """Rows of the order table whose normalised ``eval_set`` equals ``value``, unchanged."""
-    orders = read_table(spark, folder, "user_orders")
-    return orders.where(normalized_eval_set(column) == value.strip().lower())
+    return _filter_subset(read_table(spark, folder, "user_orders"), column, value)
 
 
 def drop_redundant_feature(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table without ``total_buy_ratio_n5`` (a multiple of ``total_buy_n5``)."""
-    return feature_table(spark, folder).drop("total_buy_ratio_n5")
+    return drop_features(feature_table(spark, folder), ["total_buy_ratio_n5"])
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
