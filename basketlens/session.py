@@ -13,12 +13,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: AQE re-plans joins and shuffle sizes
-# from runtime statistics and splits skewed join partitions.
+# from runtime statistics and splits skewed join partitions; dynamic
+# partition overwrite lets a job replace only the partitions it writes.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming de-duplication keeps every seen key; RocksDB keeps that
+    # state on local disk (checkpointed to the shared folder), not on heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
