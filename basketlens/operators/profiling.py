@@ -137,11 +137,11 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] = VALUE_COLUMNS) -> DataF
 
 
 def approx_distinct_counts(
-    df: DataFrame, cols: Sequence[str] = VALUE_COLUMNS, rsd: float = 0.05
+    df: DataFrame, cols: Sequence[str] = VALUE_COLUMNS, rsd: float = 0.01
 ) -> DataFrame:
     """``(column_name, approx_n_distinct)`` by HyperLogLog++ in one pass.
 
-    ``rsd`` is the relative standard deviation; HLL++ is exact for small counts.
+    ``rsd`` is the relative standard deviation of the estimate.
     """
     row = df.agg(
         *[F.approx_count_distinct(F.col(c).cast("double"), rsd).alias(c) for c in cols]
