@@ -1,7 +1,7 @@
 """Profiling of the feature table: missing values, counts, correlations,
 shares, histograms, label rates, scaling and a principal-component view.
 
-Each chart of an exploration notebook becomes the table behind it,
+Each chart an analyst would draw becomes the table behind it,
 computed with aggregates that combine map-side. Only one-row summaries
 (ranges, means, a 4 x 4 covariance) are joined back or read on the
 driver; row-level data never leaves the executors.

@@ -52,18 +52,27 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def materialize(
-    df: DataFrame, name: str, schema: str = "derived", view: bool = True
+    df: DataFrame,
+    name: str,
+    schema: str = "derived",
+    view: bool = True,
+    path: str | None = None,
 ) -> DataFrame:
     """Publish ``df`` as table ``<schema>.<name>`` (replacing earlier rows) and,
     optionally, as a temporary view ``name``. Returns the stored table.
 
-    The schema (database) keeps derived results apart from raw tables; the
-    table is stored under the session's warehouse folder.
+    The schema (database) keeps derived results apart from raw tables. The
+    data lives at ``path`` (default: ``<checkpoint folder>/tables/<schema>/<name>``),
+    one location per name: publishing again overwrites it, and an existing
+    folder never blocks the table's creation in a fresh catalog.
     """
+    from basketlens.session import checkpoint_dir
+
     spark = df.sparkSession
+    path = path or f"{checkpoint_dir(spark)}/tables/{schema}/{name}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
     qualified = f"`{schema}`.`{name}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(qualified)
     stored = spark.table(qualified)
     if view:
         stored.createOrReplaceTempView(name)

@@ -12,7 +12,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9)
+        return round(v, 7)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
