@@ -64,14 +64,3 @@ def clean_orders(orders: DataFrame) -> DataFrame:
         "order_hour_of_day",
         "days_since_prior_order",
     )
-
-
-def counted_lines(lines: DataFrame, orders: DataFrame, eval_set: str) -> DataFrame:
-    """Lines whose order exists with ``eval_set``, tagged with user and order number.
-
-    ``orders`` must be cleaned. Repeated lines stay repeated.
-    """
-    keep = orders.where(F.col("eval_set") == eval_set).select(
-        "order_id", "user_id", "order_number"
-    )
-    return lines.select("order_id", "product_id").join(keep, "order_id", "inner")

@@ -27,8 +27,6 @@ RULES = [
     "misfiled_line",
 ]
 
-QUARANTINE_COLUMNS = ["rule", "source", "order_id", "user_id", "product_id", "n"]
-
 ORDER_COLUMNS = [
     "order_id",
     "user_id",
