@@ -87,3 +87,17 @@ def test_hexbin_counts_sum(spark):
     assert sum(r.n for r in h) == 500
     for r in h:
         assert (r.cx % 1 == 0) == (r.cy % 1 == 0)
+
+
+def test_profile_job_writes_every_analysis(spark, data_dir):
+    import os
+
+    from basketlens.plans.profile_jobs import profile_features
+    from basketlens.session import scratch_path
+
+    out = scratch_path(spark, "profile")
+    report = {r.analysis: r.n_rows for r in profile_features(spark, os.path.join(data_dir, "sf0.001"), out).collect()}
+    assert report["null_counts"] == 9 and report["correlation_matrix"] == 36
+    assert report["histogram_days_max"] == 20 and report["value_shares"] == 2
+    assert report["pca_class_histograms"] == 200
+    assert all(n > 0 for n in report.values())

@@ -78,3 +78,21 @@ def test_merge_equals_rebuild_and_is_idempotent(spark):
     got = read_feature_table(spark, table)
     assert got.where("user_id = 22 AND product_id = 300").count() == 0
     assert got.where("user_id = 1").count() == 5
+
+
+def test_replayed_batch_is_idempotent(spark):
+    from basketlens.streaming.features import EVENT, FeatureStream, _as_events
+
+    h = golden.history(spark)
+    events = (
+        _as_events(h.orders, "order")
+        .unionByName(_as_events(h.prior, "prior"))
+        .unionByName(_as_events(h.train, "train"))
+    )
+    job = FeatureStream(scratch_path(spark, "replay"), buckets=4)
+    job.process(events.where(F.col("kind") != "order"), 0)
+    job.process(events.where(F.col("kind") == "order"), 1)
+    first = _rows(job.read(spark))
+    job.process(events.where(F.col("kind") == "order"), 1)  # the same batch again
+    assert _rows(job.read(spark)) == first == _rows(reorder_features(PreparedHistory.of(h)))
+    assert [f.name for f in EVENT.fields][0] == "kind"
