@@ -11,10 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.ranking import running_sums
+from basketlens.session import checkpoint_dir
 
 
 def _score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
-    return (
+    """Positive and negative rows per distinct score, checkpointed.
+
+    The bucket boundaries of the running sums are computed eagerly from
+    these counts; checkpointing them (to the session's checkpoint folder)
+    means the scored input is computed once, not once per pass.
+    """
+    counts = (
         df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
         .groupBy(F.col(score).alias("_s"))
         .agg(
@@ -22,6 +29,8 @@ def _score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
             F.count_if(F.col(label) != 1).alias("neg"),
         )
     )
+    checkpoint_dir(df.sparkSession)
+    return counts.checkpoint(eager=True)
 
 
 def _totals(counts: DataFrame) -> DataFrame:
