@@ -5,14 +5,18 @@ tagged stream, so one query (one checkpoint) sees them in arrival order.
 Lines may arrive before their order row. Each micro-batch, in
 ``foreachBatch``:
 
-1. stores the batch's raw order rows (``orders/batch_id=<id>``);
+1. stores the batch's raw order rows by user bucket
+   (``orders/batch_id=<id>/bucket=<b>``);
 2. resolves lines against every stored order: a line whose order is known
    is stored with its user's bucket (``resolved/batch_id=<id>/bucket=<b>``),
    the rest are carried in a new version of the pending set
    (``pending/batch_id=<id>``), to be resolved when their order arrives;
 3. recomputes the features of the user buckets the batch touched, from
-   the stored orders and the resolved lines of those buckets only
-   (partition pruning), and replaces those buckets of the feature table.
+   the stored orders and resolved lines of those buckets only (partition
+   pruning), and replaces those buckets of the feature table.
+
+Resolving lines reads the ``order_id`` and ``user_id`` columns of every
+stored order row; everything else reads only the touched buckets.
 
 Every write is keyed by the batch id, so a batch replayed after a failure
 rewrites the same folders: the result is exactly-once although
@@ -135,9 +139,14 @@ class FeatureStream:
         new_lines = b.where(F.col("kind") != "order").select(
             F.col("kind").alias("source"), *LINE_COLS
         )
-        new_orders.write.mode("overwrite").parquet(f"{self.orders}/batch_id={batch_id}")
+        new_orders.withColumn("bucket", bucket_of("user_id", buckets)).write.mode(
+            "overwrite"
+        ).partitionBy("bucket").parquet(f"{self.orders}/batch_id={batch_id}")
 
-        order_schema = T.StructType(list(schemas.ORDERS.fields) + [T.StructField("batch_id", T.IntegerType())])
+        order_schema = T.StructType(
+            list(schemas.ORDERS.fields)
+            + [T.StructField("batch_id", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
+        )
         all_orders = self._stored(spark, self.orders, order_schema, batch_id)
         owners = all_orders.select("order_id", "user_id").dropDuplicates(["order_id"])
 
@@ -167,7 +176,7 @@ class FeatureStream:
         if not touched:
             return
 
-        orders_t = all_orders.where(bucket_of("user_id", buckets).isin(touched))
+        orders_t = all_orders.where(F.col("bucket").isin(touched)).drop("bucket")
         resolved_schema = T.StructType(
             list(RESOLVED.fields)
             + [T.StructField("batch_id", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
