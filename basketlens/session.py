@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot user's join partition even when the join feeds a per-user
+    # aggregation; the extra shuffle then moves only partial aggregates.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming de-duplication keeps every seen key; RocksDB keeps that
     # state on local disk (checkpointed to the shared folder), not on heap.

@@ -124,3 +124,38 @@ def test_matches_plain_python(spark, data):
     for g in got.values():
         if g[5] is not None:
             assert g[5] <= g[4]
+
+
+def test_hot_user_and_hot_product(spark):
+    """One user holds most orders and one product most lines; results stay exact."""
+    import random
+
+    rnd = random.Random(11)
+    orders, prior, train = [], [], []
+    oid = 1
+    for user, count in [(1, 400)] + [(u, rnd.randint(2, 7)) for u in range(2, 40)]:
+        for num in range(1, count + 1):
+            last = num == count
+            ev = ("train" if user % 2 else "test") if last else "prior"
+            gap = None if num == 1 else float(rnd.randint(0, 30))
+            orders.append((oid, user, ev, num, 0, 0, gap))
+            for product in {7} | {rnd.randint(1, 50) for _ in range(rnd.randint(0, 4))}:
+                if not last:
+                    prior.append((oid, product, 1, 0))
+                elif ev == "train":
+                    train.append((oid, product, 1, 0))
+            oid += 1
+    h = golden.history(spark, orders, prior, train)
+    rows = reorder_features(PreparedHistory.of(h)).collect()
+    want = python_features(orders, prior, train)
+    got = {
+        (r.user_id, r.product_id): (
+            r.y, r.total_buy_n5, r.total_buy_ratio_n5, r.order_ratio_by_chance_n5,
+            r.useritem_order_days_max_n5, r.useritem_order_days_min_n5,
+        )
+        for r in rows
+    }
+    assert got.keys() == want.keys()
+    for key, w in want.items():
+        for a, b in zip(got[key], w):
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12), (key, got[key], w)
