@@ -29,10 +29,20 @@ KEYS = ["user_id", "product_id"]
 
 
 def model_store(spark: SparkSession, folder: str) -> str:
-    """The store folder for models and results derived from ``folder``."""
+    """The store folder for models and results derived from ``folder``.
+
+    Keyed by a fingerprint of the input files (path, size, modification
+    time), so a rewritten input gets a fresh store.
+    """
     h = read_history(spark, folder)
-    files = sorted(h.orders.inputFiles() + h.prior.inputFiles() + h.train.inputFiles())
-    digest = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in sorted(h.orders.inputFiles() + h.prior.inputFiles() + h.train.inputFiles()):
+        p = jvm.org.apache.hadoop.fs.Path(name)
+        st = p.getFileSystem(conf).getFileStatus(p)
+        entries.append(f"{name}:{st.getLen()}:{st.getModificationTime()}")
+    digest = hashlib.sha1("\n".join(entries).encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/models/{digest}"
 
 

@@ -51,13 +51,13 @@ def build_session(master: str = "local[*]", app: str = "basketlens", **conf: str
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored intermediate tables.
 
-    Taken from the session: the SparkContext's checkpoint folder, else the
-    ``spark.checkpoint.dir`` setting, else a folder inside the session's
-    warehouse (``spark.sql.warehouse.dir``, shared storage on a cluster).
+    Taken from the session: the ``spark.checkpoint.dir`` setting (the folder
+    the cluster names), else the SparkContext's checkpoint folder, else a
+    folder inside the session's warehouse (``spark.sql.warehouse.dir``).
     When the context has no checkpoint folder yet, it is set to this one.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = f"{warehouse.rstrip('/')}/_checkpoints"
@@ -69,7 +69,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     """Use the session's checkpoint folder, or ``default`` where none is set (tests)."""
     sc = spark.sparkContext
-    if not (sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+    if not (spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
         sc.setCheckpointDir(default)
     return checkpoint_dir(spark)
 
