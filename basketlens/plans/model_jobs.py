@@ -21,7 +21,7 @@ from basketlens.operators.evaluation import roc_auc
 from basketlens.operators.sampling import holdout_split, undersample
 from basketlens.plans.history_jobs import feature_table
 from basketlens.session import checkpoint_dir
-from basketlens.sources.fs import path_exists
+from basketlens.sources.fs import file_status, path_exists
 from basketlens.sources.tables import read_history
 from basketlens.sources.sinks import write_table
 
@@ -35,13 +35,10 @@ def model_store(spark: SparkSession, folder: str) -> str:
     time), so a rewritten input gets a fresh store.
     """
     h = read_history(spark, folder)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     entries = []
     for name in sorted(h.orders.inputFiles() + h.prior.inputFiles() + h.train.inputFiles()):
-        p = jvm.org.apache.hadoop.fs.Path(name)
-        st = p.getFileSystem(conf).getFileStatus(p)
-        entries.append(f"{name}:{st.getLen()}:{st.getModificationTime()}")
+        st = file_status(spark, name)
+        entries.append(f"{name}:{st.size}:{st.modified}")
     digest = hashlib.sha1("\n".join(entries).encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/models/{digest}"
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from basketlens import schemas
 from basketlens.functions.ranking import dense_index
-from basketlens.sources.fs import path_exists
+from basketlens.sources.fs import list_dir, path_exists
 from basketlens.sources.sinks import write_table
 
 
@@ -51,19 +51,15 @@ def add_row_index(df: DataFrame, order_by, name: str = "index", start: int = 1)
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """``{table name: file path}`` for the ``*.csv`` entries of ``folder``.
+    """``{table name: file path}`` for the ``*.csv`` files directly in ``folder``.
 
-    Uses the Hadoop file system of the path, so local, HDFS and object
-    stores all work; only names are listed, nothing is read.
+    Only names are listed, nothing is read; other files are skipped.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = {}
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isFile() and name.lower().endswith(".csv"):
-            found[name[: -len(".csv")]] = status.getPath().toString()
+    found = {
+        e.name[: -len(".csv")]: e.path
+        for e in list_dir(spark, folder)
+        if not e.is_dir and e.name.lower().endswith(".csv")
+    }
     return dict(sorted(found.items()))
 
 

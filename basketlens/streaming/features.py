@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketlens import schemas
 from basketlens.operators.history import PreparedHistory, reorder_features
 from basketlens.sources.bucketed_table import DEFAULT_BUCKETS, BucketedTable, bucket_of
-from basketlens.sources.fs import make_dirs
+from basketlens.sources.fs import list_dir, make_dirs, path_exists
 from basketlens.sources.tables import OrderHistory
 
 ORDER_COLS = [f.name for f in schemas.ORDERS.fields]
@@ -90,20 +90,13 @@ def event_stream(
 
 
 def _latest_below(spark: SparkSession, folder: str, batch_id: int) -> str | None:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    ids = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-        ):
-            i = int(name.split("=", 1)[1])
-            if i < batch_id:
-                ids.append(i)
+    """The newest complete ``batch_id=<i>`` folder with ``i < batch_id``."""
+    ids = [
+        int(e.name.split("=", 1)[1])
+        for e in list_dir(spark, folder)
+        if e.is_dir and e.name.startswith("batch_id=") and path_exists(spark, f"{e.path}/_SUCCESS")
+    ]
+    ids = [i for i in ids if i < batch_id]
     return f"{folder}/batch_id={max(ids)}" if ids else None
 
 
@@ -118,8 +111,6 @@ class FeatureStream:
         self.table = BucketedTable(f"{self.root}/features", "user_id", buckets)
 
     def _stored(self, spark: SparkSession, folder: str, schema, batch_id: int) -> DataFrame:
-        from basketlens.sources.fs import path_exists
-
         if not path_exists(spark, folder):
             return spark.createDataFrame([], schema)
         df = spark.read.schema(schema).option("basePath", folder).parquet(folder)
@@ -197,8 +188,6 @@ class FeatureStream:
 
 
 def _has_rows(spark: SparkSession, folder: str) -> bool:
-    from basketlens.sources.fs import path_exists
-
     return path_exists(spark, f"{folder}/_SUCCESS")
 
 
