@@ -17,4 +17,6 @@ Layout:
 
 from basketlens.schemas import FEATURE_COLUMNS, MODEL_FEATURES
 
-__all__ = ["FEATURE_COLUMNS", "MODEL_FEATURES"]
+__version__ = "0.1.0"
+
+__all__ = ["FEATURE_COLUMNS", "MODEL_FEATURES", "__version__"]

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import hashlib
 
+import basketlens
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +34,11 @@ def model_store(spark: SparkSession, folder: str) -> str:
     """The store folder for models and results derived from ``folder``.
 
     Keyed by a fingerprint of the input files (path, size, modification
-    time), so a rewritten input gets a fresh store.
+    time), the package version and the boosting settings, so a rewritten
+    input or changed code gets a fresh store.
     """
     h = read_history(spark, folder)
-    entries = []
+    entries = [basketlens.__version__, repr(M.BoostingParams())]
     for name in sorted(h.orders.inputFiles() + h.prior.inputFiles() + h.train.inputFiles()):
         st = file_status(spark, name)
         entries.append(f"{name}:{st.size}:{st.modified}")
