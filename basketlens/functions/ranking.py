@@ -13,6 +13,8 @@ bucket in parallel:
 - ``dense_index``: 1..N in any order of any columns; rows are range
   partitioned, sorted and checkpointed once, so the numbering is fixed
   even if tasks are retried.
+- ``scan_order_index``: 1..N in the order of a file scan or checkpoint,
+  from per-partition counts, with no shuffle.
 
 Only bucket totals (at most a few thousand rows) are broadcast.
 """
@@ -25,6 +27,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.session import checkpoint_dir
+
 HASH_BITS = 32
 
 
@@ -115,6 +119,7 @@ def dense_index(
     every order column get consecutive numbers in an unspecified order.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tagged = df.withColumn("_tie", F.monotonically_increasing_id())
@@ -123,7 +128,20 @@ def dense_index(
         .sortWithinPartitions(*order_cols, F.col("_tie"))
         .checkpoint(eager=True)
     )
-    located = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+    return scan_order_index(ranged, name).drop("_tie")
+
+
+def scan_order_index(df: DataFrame, name: str = "index", start: int = 1) -> DataFrame:
+    """Number the rows of a file scan ``start..start+N-1`` in scan order.
+
+    For a frame read straight from files (no shuffle in between), the
+    partitions and the row order inside them are fixed by the file splits,
+    so the number is the rows of all earlier partitions plus the row's
+    position in its own partition. This costs one extra pass for the
+    per-partition counts and no shuffle, and a retried task numbers its
+    rows the same way. For a single file the order is the file's row order.
+    """
+    located = df.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id()
     )
     counts = located.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -132,6 +150,6 @@ def dense_index(
     within = F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (
         located.join(F.broadcast(offsets), "_pid", "inner")
-        .withColumn(name, F.col("_offset") + within + 1)
-        .drop("_pid", "_pos", "_offset", "_tie")
+        .withColumn(name, F.col("_offset") + within + start)
+        .drop("_pid", "_pos", "_offset")
     )

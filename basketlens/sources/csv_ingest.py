@@ -4,8 +4,9 @@ Each ``*.csv`` file of the folder becomes one table named after the file
 (without the suffix); other files are skipped. Column names have their
 spaces replaced by ``_`` (a clash is an error), values are cast to the
 fixed schema of a known table, and each table gains a dense 1..N row
-index in file order. The scan is an ordinary distributed CSV read, so a
-large file is split across tasks.
+index in file order, numbered from per-split row counts (no shuffle). The
+scan is an ordinary distributed CSV read, so a large file is split across
+tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens import schemas
-from basketlens.functions.ranking import dense_index
+from basketlens.functions.ranking import dense_index, scan_order_index
 from basketlens.sources.fs import list_dir, path_exists
 from basketlens.sources.sinks import write_table
 
@@ -112,8 +113,7 @@ def ingest_csv_dir(
         start = 1
         if mode == "append" and path_exists(spark, target):
             start = spark.read.parquet(target).count() + 1
-        ordered = df.withColumn("_file_pos", F.monotonically_increasing_id())
-        indexed = add_row_index(ordered, "_file_pos", "index", start).drop("_file_pos")
+        indexed = scan_order_index(df, "index", start)
         write_table(indexed, target, mode)
         stored = spark.read.parquet(target)
         report.append((table, stored.count(), len(stored.columns)))
