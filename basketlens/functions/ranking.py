@@ -118,16 +118,13 @@ def dense_index(
     numbering then follows from per-partition row counts. Rows that tie on
     every order column get consecutive numbers in an unspecified order.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(df.sparkSession)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tagged = df.withColumn("_tie", F.monotonically_increasing_id())
-    ranged = (
-        tagged.repartitionByRange(n_parts, *order_cols, F.col("_tie"))
-        .sortWithinPartitions(*order_cols, F.col("_tie"))
-        .checkpoint(eager=True)
-    )
+    keys = [*order_cols, F.col("_tie")]
+    # Without an explicit count AQE may merge neighbouring ranges of a small input.
+    ranged = tagged.repartitionByRange(partitions, *keys) if partitions else tagged.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
     return scan_order_index(ranged, name).drop("_tie")
 
 
