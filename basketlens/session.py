@@ -18,6 +18,9 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Small shuffles feeding CPU-heavy stages (hashing, windows) keep some
+    # parallelism; large shuffles are still cut at the advisory size.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot user's join partition even when the join feeds a per-user
     # aggregation; the extra shuffle then moves only partial aggregates.
