@@ -52,15 +52,30 @@ def hash_rank(
     ``classes`` must have few distinct values (e.g. a 0/1 label): the
     broadcast offset table has ``classes x 2**bucket_bits`` rows at most.
     """
+    ranked, _ = hash_rank_with_counts(df, classes, hash_col, ties, name, bucket_bits)
+    return ranked
+
+
+def hash_rank_with_counts(
+    df: DataFrame,
+    classes: Sequence[str],
+    hash_col: str,
+    ties: Sequence[str],
+    name: str = "rank",
+    bucket_bits: int = 10,
+) -> tuple[DataFrame, DataFrame]:
+    """``hash_rank`` plus its small ``(classes..., _bucket, _n)`` count table,
+    from which callers can derive class sizes without another pass."""
     shift = HASH_BITS - bucket_bits
     tagged = df.withColumn("_bucket", F.shiftright(F.col(hash_col), shift))
     counts = tagged.groupBy(*classes, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = _offsets(counts, classes, "_bucket", "_n").drop("_n")
     joined = tagged.join(F.broadcast(offsets), [*classes, "_bucket"], "inner")
     w = Window.partitionBy(*classes, "_bucket").orderBy(hash_col, *ties)
-    return joined.withColumn(name, F.row_number().over(w) + F.col("_offset")).drop(
+    ranked = joined.withColumn(name, F.row_number().over(w) + F.col("_offset")).drop(
         "_bucket", "_offset"
     )
+    return ranked, counts
 
 
 def quantile_bucket(df: DataFrame, col: str, buckets: int, out: str) -> DataFrame:

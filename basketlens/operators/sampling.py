@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.hashing import HASH_RANGE, seeded_hash
-from basketlens.functions.ranking import hash_rank
+from basketlens.functions.ranking import hash_rank_with_counts
 
 PAIR_KEYS = ("user_id", "product_id")
 
@@ -39,7 +39,8 @@ def holdout_split(
 
 def _class_rank(df: DataFrame, label: str, keys: Sequence[str], seed: int, purpose: str):
     hashed = df.withColumn("_h", seeded_hash(seed, purpose, *keys))
-    return hash_rank(hashed, [label], "_h", list(keys), name="_rank").drop("_h")
+    ranked, counts = hash_rank_with_counts(hashed, [label], "_h", list(keys), name="_rank")
+    return ranked.drop("_h"), counts
 
 
 def undersample(
@@ -49,13 +50,15 @@ def undersample(
 
     The minority is the class with fewer rows (a class with no rows has 0,
     so the output is empty then). Majority rows are taken by seeded hash order.
+    Class sizes come from the rank's own per-bucket counts (a small table).
     """
-    sizes = df.agg(
+    ranked, counts = _class_rank(df, label, keys, seed, "undersample")
+    sizes = counts.agg(
         F.least(
-            F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)
+            F.coalesce(F.sum(F.when(F.col(label) == 0, F.col("_n"))), F.lit(0)),
+            F.coalesce(F.sum(F.when(F.col(label) == 1, F.col("_n"))), F.lit(0)),
         ).alias("_keep")
     )
-    ranked = _class_rank(df, label, keys, seed, "undersample")
     return (
         ranked.join(F.broadcast(sizes), how="inner", on=F.lit(True))
         .where(F.col(label).isin(0, 1) & (F.col("_rank") <= F.col("_keep")))
@@ -71,5 +74,5 @@ def stratified_folds(
     seed: int = 42,
 ) -> DataFrame:
     """Add ``fold`` in ``0..k-1``; within each class fold sizes differ by at most one."""
-    ranked = _class_rank(df, label, keys, seed, "folds")
+    ranked, _ = _class_rank(df, label, keys, seed, "folds")
     return ranked.withColumn("fold", ((F.col("_rank") - 1) % k).cast("int")).drop("_rank")
