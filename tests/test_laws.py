@@ -79,3 +79,16 @@ def test_split_laws(spark, data_dir, scale):
     assert users.where("k > 1").count() == 0
     u = users.count()
     assert abs(users.where("s = 'test'").count() / u - 0.3) <= 3 * math.sqrt(0.21 / u)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_approx_distinct_within_bounds(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    exact = {r.column_name: r.n_distinct for r in PJ.distinct_counts(spark, folder).collect()}
+    approx = {r.column_name: r.approx_n_distinct for r in PJ.approx_distinct_counts(spark, folder).collect()}
+    assert exact.keys() == approx.keys()
+    for name, n in exact.items():
+        if n <= 100:
+            assert approx[name] == n, name
+        else:
+            assert abs(approx[name] - n) <= 0.15 * n, name
