@@ -107,15 +107,15 @@ def _links(left: np.ndarray, right: np.ndarray, most: int) -> np.ndarray:
 def close_pairs(fingerprints: DataFrame, most: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``most`` bits of each other.
 
-    ``fingerprints`` has one column of distinct values. Every group at an
+    ``fingerprints`` has one column ``fp`` of distinct values. Every group at an
     anchor is compared in full; of the links found, those that close a circle
     are left out, so there are never more links than fingerprints at anchors.
     """
-    fp = F.col(fingerprints.columns[0])
+    fp = F.col("fp")
     reach = COVERING_RADIUS + most // 2
     low = anchors(fp.bitwiseAND(F.lit(0xFFFFFFFF)), reach)
     high = F.transform(anchors(F.shiftrightunsigned(fp, 32), reach), lambda a: a + F.lit(1 << 32))
-    placed = fingerprints.select(fp.alias("fp"), F.explode(F.concat(low, high)).alias("anchor"))
+    placed = fingerprints.withColumn("anchor", F.explode(F.concat(low, high)))
     shared = placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
