@@ -13,7 +13,6 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -29,6 +28,8 @@ COVERING_RADIUS = 1
 # A group at an anchor is compared in blocks of about this many fingerprints,
 # every two blocks in a task of their own.
 BLOCK = 4096
+SMALL_GROUP = 64  # up to this size all close pairs are given; beyond, a spanning forest
+COMPARED_ROWS = 100_000
 
 
 def fingerprint(text: str, size: int = SHINGLE) -> int:
@@ -81,8 +82,8 @@ def anchors(half: Column, reach: int) -> Column:
     return F.transform(F.get(table, syndrome.cast("int")), lambda flip: half.bitwiseXOR(flip))
 
 
-def _links(left: np.ndarray, right: np.ndarray, most: int) -> np.ndarray:
-    """A spanning forest of the links between two blocks, as (larger, smaller) rows."""
+def _forest(left: np.ndarray, right: np.ndarray, most: int) -> np.ndarray:
+    """A spanning forest of the links between two blocks, as rows of two fingerprints."""
     nodes = np.unique(np.concatenate([left, right]))
     root = np.arange(len(nodes))
 
@@ -100,16 +101,62 @@ def _links(left: np.ndarray, right: np.ndarray, most: int) -> np.ndarray:
             a, b = top(me), top(other)
             if a != b:
                 root[max(a, b)] = min(a, b)
-                kept.append((nodes[max(me, other)], nodes[min(me, other)]))
+                kept.append((nodes[me], nodes[other]))
     return np.array(kept, np.int64).reshape(-1, 2)
 
 
+def _compare_groups(rows: np.ndarray, most: int) -> np.ndarray:
+    """Links within each group of ``rows`` (group columns anchor, i, j, then own and fp), in group order."""
+    changes = (rows[1:, :3] != rows[:-1, :3]).any(axis=1)
+    edges = np.concatenate([[0], np.flatnonzero(changes) + 1, [len(rows)]])
+    sizes = np.diff(edges)
+    # Rows of small groups meet the next row, the one after it, and so on, all groups at once.
+    left = np.repeat(edges[1:], sizes) - np.arange(len(rows)) - 1
+    left[np.repeat(sizes > SMALL_GROUP, sizes)] = 0
+    found, step, fp = [], 1, rows[:, 4]
+    at = np.flatnonzero(left >= step)
+    while len(at):
+        close = at[np.bitwise_count((fp[at] ^ fp[at + step]).view(np.uint64)) <= most]
+        found.append(np.stack([fp[close], fp[close + step]], axis=1))
+        step += 1
+        at = at[left[at] >= step]
+    for k in np.flatnonzero(sizes > SMALL_GROUP):
+        group = rows[edges[k] : edges[k + 1]]
+        i, j = group[0, 1:3]
+        found.append(_forest(group[group[:, 3] == i, 4], group[group[:, 3] == j, 4], most))
+    return np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+
+
+def _compare(most: int):
+    """A function for ``mapInArrow`` over rows in group order; holds whole groups at a time."""
+
+    def scan(batches):
+        waiting: list[np.ndarray] = []
+        for batch in batches:
+            waiting.append(np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns], axis=1))
+            if sum(map(len, waiting)) < COMPARED_ROWS:
+                continue
+            rows = np.concatenate(waiting)
+            last = np.flatnonzero((rows[:, :3] != rows[-1, :3]).any(axis=1))
+            cut = int(last[-1]) + 1 if len(last) else 0
+            waiting = [rows[cut:]]
+            yield _as_batch(_compare_groups(rows[:cut], most) if cut else rows[:0, :2])
+        if waiting:
+            yield _as_batch(_compare_groups(np.concatenate(waiting), most))
+
+    return scan
+
+
+def _as_batch(links: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(links[:, 0].copy()), pa.array(links[:, 1].copy())], ["a", "b"])
+
+
 def close_pairs(fingerprints: DataFrame, most: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``most`` bits of each other.
 
     ``fingerprints`` has one column ``fp`` of distinct values. Every group at an
-    anchor is compared in full; of the links found, those that close a circle
-    are left out, so there are never more links than fingerprints at anchors.
+    anchor is compared in full. In large groups, links that close a circle are left
+    out, so that links never outnumber the fingerprints at anchors by much.
     """
     fp = F.col("fp")
     reach = COVERING_RADIUS + most // 2
@@ -128,13 +175,8 @@ def close_pairs(fingerprints: DataFrame, most: int = MAX_BITS) -> DataFrame:
         .select("anchor", "fp", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        i, j = group["i"].iat[0], group["j"].iat[0]
-        left = group["fp"].to_numpy()[(group["own"] == i).to_numpy()]
-        right = left if i == j else group["fp"].to_numpy()[(group["own"] == j).to_numpy()]
-        return pd.DataFrame(_links(left, right, most), columns=["a", "b"])
-
-    return met.groupBy("anchor", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+    groups = met.select("anchor", "i", "j", "own", "fp").repartition("anchor", "i", "j").sortWithinPartitions("anchor", "i", "j")
+    return groups.mapInArrow(_compare(most), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, most: int = MAX_BITS) -> DataFrame:
