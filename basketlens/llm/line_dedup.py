@@ -23,6 +23,7 @@ SHORTEST_LINE = 30  # characters; shorter lines are never removed
 
 LETTERS = "etainosrhdlucgm"  # counted to tell most texts apart before they are compared
 CROWD = 32  # lines with the same segment from which on pairs are verified where they meet
+BROADCAST_IDS = 500_000  # line ids (about 30 MB) that may be sent to all tasks; more are shuffled
 
 ID = ["doc_id", "line"]
 
@@ -165,11 +166,15 @@ def near_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     asked = lines.select(F.struct(*ID).alias("b"), F.explode(F.array_distinct(probes)).alias("key"))
     crowded = stored(index.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("key"), "crowded-segments")
 
-    met = index.join(crowded, "key", "left_anti").join(asked, "key").where("a != b")
-    pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    in_crowd = stored(asked.join(crowded, "key", "left_semi"), "crowded-lines")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(in_crowd.select(F.col("b").alias("id"))).distinct()
-    texts = lines.select(F.struct(*ID).alias("id"), "text").join(wanted, "id", "left_semi")
+    # A crowded segment takes part once, without a line, to find the lines that ask for it.
+    calm = index.join(crowded, "key", "left_anti").select("key", "a")
+    marks = crowded.select("key", F.lit(None).cast(calm.schema["a"].dataType).alias("a"))
+    met = stored(calm.unionByName(marks).join(asked, "key").where("a is null or a != b"), "met-lines")
+    pairs = met.where("a is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    in_crowd = met.where("a is null").select("key", "b")
+    wanted = stored(met.select(F.explode(F.array_compact(F.array("a", "b"))).alias("id")).distinct(), "met-ids")
+    small = wanted.count() <= BROADCAST_IDS
+    texts = lines.select(F.struct(*ID).alias("id"), "text").join(F.broadcast(wanted) if small else wanted, "id", "left_semi")
     texts = stored(texts.withColumn("letters", letter_counts(F.col("text"))), "paired-lines")
     named = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"), F.col("letters").alias(f"letters_{name}"))
 
