@@ -86,6 +86,8 @@ def quantile_bucket(df: DataFrame, col: str, buckets: int, out: str) -> DataFram
     """
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.approxQuantile(col, probs, 1.0 / (4 * buckets)) if probs else []
+    if not bounds:  # one bucket asked for, or no rows to take quantiles from
+        return df.withColumn(out, F.lit(0.0))
     splits = [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
     as_double = df.withColumn("_bucket_key", F.col(col).cast("double"))
     bucketizer = Bucketizer(

@@ -11,7 +11,7 @@ executor does not replay all earlier iterations.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -31,6 +31,7 @@ BOOSTED = "boosted_trees"
 UNDERSAMPLED = "undersampled_boosted_trees"
 CANDIDATES = (BOOSTED, UNDERSAMPLED)
 MISSING = -1.0
+WEIGHT = "n_equal_rows"
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,7 @@ class BoostingParams:
     learning_rate: float = 0.1
     subsample: float = 1.0
     max_bins: int = 160
+    min_gain: float = 0.0  # least gain of a split
     seed: int = 42
     features: Sequence[str] = field(default_factory=lambda: tuple(MODEL_FEATURES))
 
@@ -73,6 +75,8 @@ def pipeline(params: BoostingParams = BoostingParams(), label: str = "y") -> Pip
         stepSize=params.learning_rate,
         subsamplingRate=params.subsample,
         maxBins=params.max_bins,
+        minInfoGain=params.min_gain,
+        weightCol=WEIGHT,
         seed=params.seed,
         # Depth-5 trees are small, so shipping them beats caching node ids
         # per row (measured ~35% faster); checkpoints still cut the lineage
@@ -83,29 +87,19 @@ def pipeline(params: BoostingParams = BoostingParams(), label: str = "y") -> Pip
     return Pipeline(stages=[fill, assembler, gbt])
 
 
-def _labelled(df: DataFrame, label: str) -> DataFrame:
-    return df.withColumn(label, F.col(label).cast("double"))
-
-
-ROWS_PER_PARTITION = 500_000
-
-
 def fit_boosted_trees(
     train: DataFrame, params: BoostingParams = BoostingParams(), label: str = "y"
 ) -> PipelineModel:
     """Fit the assembler and the boosted trees on ``train``.
 
-    The training rows are spread over about one partition per
-    ``ROWS_PER_PARTITION`` rows (at most the cluster's parallelism): every
-    tree level is a distributed aggregation over these partitions, so a
-    small training set is not cut into many tiny tasks, while a large one
-    uses every core.
+    Rows with the same features and label count as one row with their number
+    as its weight. Features are small counts and day gaps, so few different
+    rows remain of any number of pairs; the shuffle that finds them also
+    sizes the partitions that every tree level goes through.
     """
-    spark = train.sparkSession
-    labelled = _labelled(train, label)
-    rows = labelled.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION)))
-    data = labelled.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = train.select(*params.features, F.col(label).cast("double").alias(label))
+    equal = rows.groupBy(*params.features, label).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
+    data = equal.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline(params, label).fit(data)
     finally:
@@ -182,7 +176,7 @@ def cross_validate(
     train: DataFrame,
     k: int = 5,
     params: BoostingParams = BoostingParams(),
-    candidates: Sequence[str] = CANDIDATES,
+    candidates: Sequence[str] | Mapping[str, tuple[bool, BoostingParams]] = CANDIDATES,
     label: str = "y",
     keys: Sequence[str] = ("user_id", "product_id"),
     parallelism: int | None = None,
@@ -195,7 +189,12 @@ def cross_validate(
     submitted at once from driver threads (as MLlib's CrossValidator does),
     which keeps the cluster busy while small per-tree jobs are scheduled.
     ``parallelism`` defaults to one fit per core, up to the number of fits.
+
+    ``candidates`` are names out of ``CANDIDATES``, fitted with ``params``, or
+    a grid: a name for each pair of (under-sampled or not, settings).
     """
+    if not isinstance(candidates, Mapping):
+        candidates = {name: (name == UNDERSAMPLED, params) for name in candidates}
     spark = train.sparkSession
     folded = stratified_folds(train, label, keys, k, params.seed).persist(
         StorageLevel.MEMORY_AND_DISK
@@ -205,7 +204,7 @@ def cross_validate(
         candidate, fold = task
         fit_rows = folded.where(F.col("fold") != fold).drop("fold")
         valid = folded.where(F.col("fold") == fold).drop("fold")
-        model = fit_pipeline(fit_rows, candidate == UNDERSAMPLED, params, label, keys)
+        model = fit_pipeline(fit_rows, *candidates[candidate], label, keys)
         scored = predict_proba(model, valid, "_p")
         row = roc_auc(scored, "_p", label).first()
         return (candidate, fold, int(row["n_pos"] + row["n_neg"]), row["auc"])

@@ -137,15 +137,15 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] = VALUE_COLUMNS) -> DataF
 
 
 def approx_distinct_counts(
-    df: DataFrame, cols: Sequence[str] = VALUE_COLUMNS, rsd: float = 0.01
+    df: DataFrame, cols: Sequence[str] = VALUE_COLUMNS, bits: int = 14
 ) -> DataFrame:
-    """``(column_name, approx_n_distinct)`` by HyperLogLog++ in one pass.
+    """``(column_name, approx_n_distinct)`` by HyperLogLog sketches in one pass.
 
-    ``rsd`` is the relative standard deviation of the estimate.
+    A sketch of 2**``bits`` registers lists small sets in full, so their
+    counts are exact; large ones have an error below 1%.
     """
-    row = df.agg(
-        *[F.approx_count_distinct(F.col(c).cast("double"), rsd).alias(c) for c in cols]
-    )
+    sketch = lambda c: F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c).cast("double"))), bits)
+    row = df.agg(*[F.coalesce(F.hll_sketch_estimate(sketch(c)), F.lit(0)).alias(c) for c in cols])
     return _unpivot_one_row(row, cols, "column_name", "approx_n_distinct")
 
 

@@ -35,11 +35,12 @@ def sort_rows(
     """Rows in ascending ``by`` order, with their 1-based ``position`` when named.
 
     A global sort is a range-partitioned shuffle; the position comes from
-    per-partition counts, never from a one-partition window.
+    per-partition counts, never from a one-partition window, and the rows stay
+    in the order of the sorted partitions.
     """
     if position is None:
         return df.orderBy(*by)
-    return dense_index(df, list(by), name=position).orderBy(position)
+    return dense_index(df, list(by), name=position)
 
 
 def preview(df: DataFrame, order_by: Sequence[str] = ("user_id", "product_id"), n: int = 5) -> DataFrame:

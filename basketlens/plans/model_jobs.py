@@ -188,20 +188,19 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_load_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit, save, reload and score the holdout twice: fitted and reloaded agree."""
+    """Fit, save, reload and score the holdout twice: fitted and reloaded agree.
+
+    The cross-validation table of the same input is saved beside the model.
+    """
     train, test = split_features(spark, folder)
     model = M.fit_boosted_trees(train)
-    store = model_store(spark, folder)
+    store = search_and_refit(spark, folder)
     path = f"{store}/saved_boosted_trees"
     model.write().overwrite().save(path)
-    summary = spark.createDataFrame(
-        [(M.BOOSTED, 100, 5, 0.1)], "candidate string, n_trees int, max_depth int, learning_rate double"
-    )
-    write_table(summary, f"{store}/saved_boosted_trees_search")
+    write_table(spark.read.parquet(f"{store}/cv_results"), f"{store}/saved_boosted_trees_search")
     loaded = PipelineModel.load(path)
-    fitted = M.predict_proba(model, test, "probability_fitted").select(*KEYS, "probability_fitted")
-    again = M.predict_proba(loaded, test, "probability_loaded").select(*KEYS, "probability_loaded")
-    return fitted.join(again, KEYS, "inner")
+    both = M.predict_proba(loaded, M.predict_proba(model, test, "probability_fitted"), "probability_loaded")
+    return both.select(*KEYS, "probability_fitted", "probability_loaded")
 
 
 def majority_baseline(spark: SparkSession, folder: str) -> DataFrame:

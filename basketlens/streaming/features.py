@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketlens import schemas
 from basketlens.operators.history import PreparedHistory, reorder_features
-from basketlens.sources.bucketed_table import DEFAULT_BUCKETS, BucketedTable, bucket_of
+from basketlens.sources.bucketed_table import DEFAULT_BUCKETS, BucketedTable, bucket_of, write_buckets, written_buckets
 from basketlens.sources.fs import list_dir, make_dirs, path_exists
 from basketlens.sources.tables import OrderHistory
 
@@ -130,9 +130,9 @@ class FeatureStream:
         new_lines = b.where(F.col("kind") != "order").select(
             F.col("kind").alias("source"), *LINE_COLS
         )
-        new_orders.withColumn("bucket", bucket_of("user_id", buckets)).write.mode(
-            "overwrite"
-        ).partitionBy("bucket").parquet(f"{self.orders}/batch_id={batch_id}")
+        write_buckets(
+            new_orders.withColumn("bucket", bucket_of("user_id", buckets)), f"{self.orders}/batch_id={batch_id}"
+        )
 
         order_schema = T.StructType(
             list(schemas.ORDERS.fields)
@@ -149,21 +149,16 @@ class FeatureStream:
         resolved_now = candidates.join(owners, "order_id", "inner").withColumn(
             "bucket", bucket_of("user_id", buckets)
         )
-        resolved_now.write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{self.resolved}/batch_id={batch_id}"
-        )
+        write_buckets(resolved_now, f"{self.resolved}/batch_id={batch_id}")
         candidates.join(owners, "order_id", "left_anti").write.mode("overwrite").parquet(
             f"{self.pending}/batch_id={batch_id}"
         )
         candidates.unpersist()
 
-        stored_now = spark.read.parquet(f"{self.resolved}/batch_id={batch_id}") if _has_rows(
-            spark, f"{self.resolved}/batch_id={batch_id}"
-        ) else None
-        touched_df = new_orders.select(bucket_of("user_id", buckets).alias("bucket"))
-        if stored_now is not None:
-            touched_df = touched_df.unionByName(stored_now.select("bucket"))
-        touched = sorted(r["bucket"] for r in touched_df.distinct().collect() if r["bucket"] is not None)
+        touched = sorted(
+            written_buckets(spark, f"{self.orders}/batch_id={batch_id}")
+            | written_buckets(spark, f"{self.resolved}/batch_id={batch_id}")
+        )
         if not touched:
             return
 
@@ -187,10 +182,6 @@ class FeatureStream:
         return self.table.read(spark, schemas.FEATURES).select(*schemas.FEATURE_COLUMNS)
 
 
-def _has_rows(spark: SparkSession, folder: str) -> bool:
-    return path_exists(spark, f"{folder}/_SUCCESS")
-
-
 def start_feature_stream(
     spark: SparkSession,
     orders_source: str,

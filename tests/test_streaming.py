@@ -1,11 +1,12 @@
+import pytest
 from pyspark.sql import functions as F
 
 from basketlens import schemas
 from basketlens.operators.history import PreparedHistory, reorder_features
 from basketlens.plans.refresh import merge_features, read_feature_table, store_features, users_subset
 from basketlens.session import scratch_path
-from basketlens.sources.bucketed_table import BucketedTable
-from basketlens.streaming.features import start_feature_stream
+from basketlens.sources.bucketed_table import BucketedTable, bucket_of
+from basketlens.streaming.features import FeatureStream, _as_events, start_feature_stream
 from basketlens.streaming.ingest import start_line_ingest, start_order_ingest
 from tests import golden
 
@@ -96,3 +97,42 @@ def test_replayed_batch_is_idempotent(spark):
     job.process(events.where(F.col("kind") == "order"), 1)  # the same batch again
     assert _rows(job.read(spark)) == first == _rows(reorder_features(PreparedHistory.of(h)))
     assert [f.name for f in EVENT.fields][0] == "kind"
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+@pytest.mark.parametrize("first", ["order", "line"])
+def test_any_arrival_order_in_either_overwrite_mode(spark, mode, first):
+    h = golden.history(spark)
+    lines = _as_events(h.prior, "prior").unionByName(_as_events(h.train, "train"))
+    batches = {"order": _as_events(h.orders, "order"), "line": lines}
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        job = FeatureStream(scratch_path(spark, "arrival"), buckets=4)
+        job.process(batches.pop(first), 0)
+        job.process(next(iter(batches.values())), 1)
+        assert _rows(job.read(spark)) == _rows(reorder_features(PreparedHistory.of(h)))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
+def test_merge_after_an_interrupted_one(spark):
+    h = golden.history(spark)
+    table = BucketedTable(scratch_path(spark, "interrupted"), "user_id", 4)
+    store_features(h, table)
+    want = _rows(read_feature_table(spark, table))
+    # An earlier merge stopped after it had written wrong rows, before its manifest.
+    version = table.latest_version(spark) + 1
+    wrong = read_feature_table(spark, table).withColumn("y", F.lit(7)).withColumn("bucket", bucket_of("user_id", 4))
+    wrong.write.partitionBy("bucket").parquet(f"{table.path}/data/version={version}")
+    merge_features(users_subset(h, h.orders.select("user_id").distinct().where("user_id = 22")), table)
+    assert _rows(read_feature_table(spark, table)) == want
+
+
+def test_reading_some_buckets_opens_only_their_folders(spark):
+    h = golden.history(spark)
+    table = BucketedTable(scratch_path(spark, "pruned"), "user_id", 4)
+    store_features(h, table)
+    bucket = h.orders.where("user_id = 22").select(bucket_of("user_id", 4).alias("b")).first()["b"]
+    files = table.read(spark, schemas.FEATURES, buckets=[bucket]).inputFiles()
+    assert files and all(f"bucket={bucket}/" in f for f in files)
