@@ -36,9 +36,9 @@ BREAKS = regex.compile(r" (?=\S)")
 LOOSE_SPACE = regex.compile(r" [\s\x1c-\x1f]")
 
 NEVER = 1 << 60
-CACHED_PIECES = 400_000
-CACHED_WORDS = 1_000_000
-CACHED_ARCS = 1_000_000
+CACHED_PIECES = 300_000
+CACHED_WORDS = 600_000
+CACHED_ARCS = 500_000
 LONGEST_CACHED = 48
 
 
@@ -223,7 +223,12 @@ class TokenAutomaton:
 
     def decode(self, ids: list[int]) -> str:
         """The text that the labels of ``ids`` spell; broken UTF-8 becomes U+FFFD."""
-        return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
+        return spell(self.labels, ids)
+
+
+def spell(labels: list[bytes], ids: list[int]) -> str:
+    """Write out the arc labels of a path."""
+    return b"".join(map(labels.__getitem__, ids)).decode("utf-8", "replace")
 
 
 def encode_column(frame: DataFrame, text: Column, tokenizer: str) -> Column:
@@ -247,11 +252,12 @@ def encode_column(frame: DataFrame, text: Column, tokenizer: str) -> Column:
 
 def decode_column(frame: DataFrame, ids: Column, tokenizer: str) -> Column:
     """The text of a column of token ids; NULL and empty lists give an empty text."""
-    automaton = frame.sparkSession.sparkContext.broadcast(TokenAutomaton.load(tokenizer))
+    labels = frame.sparkSession.sparkContext.broadcast(TokenAutomaton.load(tokenizer).labels)
 
     @F.arrow_udf(StringType())
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([automaton.value.decode(ids) for ids in lists.to_pylist()], pa.string())
+        ids, ends = lists.flatten().to_numpy(), np.cumsum([0, *lists.value_lengths().to_pylist()]).tolist()
+        return pa.array([spell(labels.value, ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
