@@ -37,7 +37,7 @@ LOOSE_SPACE = regex.compile(r" [\s\x1c-\x1f]")
 
 NEVER = 1 << 60
 CACHED_PIECES = 300_000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 500_000
 CACHED_ARCS = 500_000
 LONGEST_CACHED = 48
 
@@ -70,7 +70,13 @@ class _Encodings(dict):
 
 
 class TokenAutomaton:
-    """The compiled automaton of one vocabulary, with encode and decode."""
+    """The compiled automaton of one vocabulary, with encode and decode.
+
+    Only the newest automaton of a process keeps filled caches, so a worker
+    that serves many jobs doesn't gather those of all.
+    """
+
+    newest: "TokenAutomaton | None" = None
 
     def __init__(self, vocab: dict[bytes, int], merges: list[tuple[int, int, int]], special: dict[str, int]) -> None:
         """``merges`` holds (left, right, merged) token ids in merge order."""
@@ -102,12 +108,16 @@ class TokenAutomaton:
         self.vocab = {label: token for label, token in self.vocab.items() if token in made}
 
     def _start(self) -> None:
+        if TokenAutomaton.newest is not None:
+            for cache in (TokenAutomaton.newest._arcs, TokenAutomaton.newest.words, TokenAutomaton.newest.after_space):
+                cache.clear()
         self._arcs = {}
         self.reach: dict[bytes, int] = {}  # length of the longest label by its first three bytes
         for label in self.vocab:
             self.reach[label[:3]] = max(len(label), self.reach.get(label[:3], 3))
         self.words = _Encodings(lambda word: np.array(self.encode_word(word.encode()), "<i4").tobytes(), CACHED_WORDS)
         self.after_space = _Encodings(lambda piece: self._encode_piece(" " + piece), CACHED_PIECES)
+        TokenAutomaton.newest = self
         self.special_split = (
             regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
             if self.special
