@@ -26,7 +26,7 @@ DIMENSIONS = 32
 NONZEROS = 4  # entries of +1 or -1 in an index vector
 SHORT_TEXT = 4  # words' worth of zeros in every mean, so that few words say less
 CONTEXT = 2  # words on either side
-TRAINING_ROWS = 20_000  # labelled documents that the network is fitted on, at most
+TRAINING_ROWS = 20_000  # labelled documents that the network is fitted on, about
 HIDDEN = 32
 REPEATED = BUCKETS - 1  # stands for a word that follows itself
 ACCEPTED = 0.7
@@ -173,9 +173,10 @@ def is_held_out(doc_id: Column) -> Column:
 def score_column(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Column:
     """Probability that a document is of good quality, from its text alone.
 
-    Word vectors come from all ``docs``. The network learns from ``most``
-    labelled documents, those whose ids have the smallest hashes, and from
-    none that is held out. NULL texts count as empty and get a score too.
+    Word vectors come from all ``docs``. The network learns from about ``most``
+    labelled documents, chosen by a hash of their ids, and from none that is
+    held out; a repeated id counts once. NULL texts count as empty and get a
+    score too.
     """
     context = docs.sparkSession.sparkContext
     vectors = context.broadcast(word_vectors(docs))
@@ -184,10 +185,13 @@ def score_column(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS)
     def pooled(texts: pa.Array) -> pa.Array:
         return pa.array(list(pool(texts.to_pylist(), vectors.value)), pa.list_(pa.float64()))
 
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(~is_held_out(F.col("doc_id"))).join(known, "doc_id")
-    chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most)
-    sample = chosen.select(pooled("text").alias("x"), "quality").toPandas()
+    known = labels.where("quality in (0, 1)").where(~is_held_out(F.col("doc_id")))
+    known = known.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    # The share of ids that gives about ``most``; so few ids go to every task, and no text is shuffled.
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1))) < most)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    vectors_of = texts.select("doc_id", "quality", pooled("text").alias("x"))
+    sample = vectors_of.groupBy("doc_id").agg(F.min("x").alias("x"), F.min("quality").alias("quality")).orderBy("doc_id").toPandas()
     x = np.array(sample["x"].tolist(), float).reshape(-1, DIMENSIONS)
     network = context.broadcast(QualityNetwork(x, sample["quality"].to_numpy(float)))
 
