@@ -1,15 +1,16 @@
 """Checks of the delivered tables against the rules the feature job assumes.
 
-Every offending unit (a surplus copy, an order id, a user, a line ...)
-becomes a quarantine row tagged with its rule; the report counts them per
-rule, listing every rule even when nothing offends. Inputs are only read.
-Each check is one aggregation or one join, so the whole validation is a
-handful of shuffles over the line table, never a driver-side loop.
+Every offending row goes to the quarantine table with all its columns, its
+table and its rule; the report counts from there, listing every rule even when
+nothing offends. Inputs are only read. Identical rows are combined before each
+shuffle, so a hot key never gathers its copies in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.operators.cleaning import PRIOR, TRAIN, normalized_eval_set
@@ -36,94 +37,83 @@ ORDER_COLUMNS = [
     "order_hour_of_day",
     "days_since_prior_order",
 ]
+LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
 
 
-def _tag(df: DataFrame, rule: str, source: str, n: F.Column | None = None) -> DataFrame:
-    cols = {c: F.col(c) if c in df.columns else F.lit(None) for c in ("order_id", "user_id", "product_id")}
-    return df.select(
-        F.lit(rule).alias("rule"),
-        F.lit(source).alias("source"),
-        cols["order_id"].cast("long").alias("order_id"),
-        cols["user_id"].cast("long").alias("user_id"),
-        cols["product_id"].cast("long").alias("product_id"),
-        (n if n is not None else F.lit(1)).cast("long").alias("n"),
-    )
+def _orders(rows: DataFrame, rule: str, n: F.Column) -> DataFrame:
+    return rows.select(F.lit(rule).alias("rule"), F.lit("user_orders").alias("source"), *ORDER_COLUMNS, n.cast("long").alias("n"))
+
+
+def _lines(rows: DataFrame, rule: str | F.Column, n: F.Column) -> DataFrame:
+    rule = F.lit(rule) if isinstance(rule, str) else rule
+    return rows.select(rule.alias("rule"), "source", *LINE_COLUMNS, n.cast("long").alias("n"))
+
+
+def _once_per(*unit: str) -> F.Column:
+    """1 on the first row of each unit and 0 on its others."""
+    rest = [c for c in ORDER_COLUMNS if c not in unit]
+    return (F.row_number().over(Window.partitionBy(*unit).orderBy(*rest)) == 1).cast("long")
 
 
 def quarantine(
     orders: DataFrame, prior: DataFrame, train: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """One row per offending unit: ``(rule, source, order_id, user_id, product_id, n)``.
+    """The offending rows: ``(rule, source, <order columns>, <line columns>, n)``.
 
-    ``n`` is the number of offending rows the quarantine row stands for
-    (e.g. the surplus copies of a repeated order row).
+    ``source`` names the table; columns of the other kind of table are NULL.
+    ``n`` is what the row adds to its rule's count: the surplus copies for
+    repeated rows, and 1 on a single row where the rule counts orders or users.
     """
-    parts = []
-
-    copies = orders.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
-    parts.append(
-        _tag(copies.where(F.col("_c") > 1), "duplicate_order_row", "user_orders", F.col("_c") - 1)
-    )
+    rows = orders.select(*ORDER_COLUMNS)
+    normal = rows.withColumn("eval_set", normalized_eval_set())
+    distinct = normal.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    duplicates = distinct.where(F.col("_copies") > 1)
 
-    normal = orders.select(
-        *[normalized_eval_set().alias(c) if c == "eval_set" else F.col(c) for c in ORDER_COLUMNS]
-    )
-    variants = normal.distinct().groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_v"), F.first("user_id").alias("user_id")
-    )
-    parts.append(_tag(variants.where(F.col("_v") > 1), "conflicting_order_id", "user_orders"))
+    variants = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    conflicting = distinct.withColumn("_variants", variants).where(F.col("_variants") > 1)
 
-    bad = orders.where(~F.col("eval_set").isin(PRIOR, TRAIN, "test") | F.col("eval_set").isNull())
-    parts.append(_tag(bad, "bad_eval_set", "user_orders"))
+    bad = rows.where(~F.col("eval_set").isin(PRIOR, TRAIN, "test") | F.col("eval_set").isNull())
 
-    numbers = orders.groupBy("user_id").agg(
+    numbers = rows.groupBy(F.col("user_id").alias("_user")).agg(
         F.min("order_number").alias("_lo"),
         F.max("order_number").alias("_hi"),
         F.count_distinct("order_number").alias("_k"),
     )
     holes = numbers.where((F.col("_lo") != 1) | (F.col("_k") != F.col("_hi")))
-    parts.append(_tag(holes, "order_number_hole", "user_orders"))
+    with_holes = distinct.join(holes, F.col("user_id").eqNullSafe(F.col("_user")), "left_semi")
 
     gap = F.col("days_since_prior_order")
-    missing = (
-        orders.where((F.col("order_number") > 1) & (gap.isNull() | F.isnan(gap)))
-        .select("order_id", "user_id")
-        .distinct()
-    )
-    parts.append(_tag(missing, "missing_gap", "user_orders"))
+    no_gap = distinct.where((F.col("order_number") > 1) & (gap.isNull() | F.isnan(gap)))
 
-    order_sets = normal.groupBy("order_id").agg(
-        F.collect_set("eval_set").alias("_sets"), F.first("user_id").alias("user_id")
-    )
-    lines = prior.select("order_id", "product_id", F.lit(PRIOR).alias("source")).unionByName(
-        train.select("order_id", "product_id", F.lit(TRAIN).alias("source"))
-    )
-    # Lines are first counted per (table, order) and per (table, product):
-    # the map-side combine collapses repeats and a hot product before the
-    # shuffle, and a quarantine row then stands for all lines of its group.
-    per_order = lines.groupBy("source", "order_id").agg(F.count(F.lit(1)).alias("_c"))
-    located = per_order.join(order_sets, "order_id", "left")
-    parts.append(_tag(located.where(F.col("_sets").isNull()), "orphan_line", "lines", F.col("_c")))
-    misfiled = located.where(
-        F.col("_sets").isNotNull() & ~F.array_contains(F.col("_sets"), F.col("source"))
-    )
-    parts.append(_tag(misfiled, "misfiled_line", "lines", F.col("_c")))
+    unfilled = distinct.where(F.col("eval_set") == PRIOR).join(prior.select("order_id"), "order_id", "left_anti")
 
-    per_product = lines.groupBy("source", "product_id").agg(F.count(F.lit(1)).alias("_c"))
-    unknown = per_product.join(products.select("product_id"), "product_id", "left_anti")
-    parts.append(_tag(unknown, "unknown_product", "lines", F.col("_c")))
-
-    repeats = lines.groupBy("source", "order_id", "product_id").agg(F.count(F.lit(1)).alias("_c"))
-    parts.append(_tag(repeats.where(F.col("_c") > 1), "repeated_line", "lines", F.col("_c") - 1))
-
-    prior_orders = normal.where(F.col("eval_set") == PRIOR).select("order_id", "user_id").distinct()
-    empty = prior_orders.join(prior.select("order_id"), "order_id", "left_anti")
-    parts.append(_tag(empty, "empty_prior_order", "user_orders"))
-
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lines = prior.select(*LINE_COLUMNS, F.lit("order_products__prior").alias("source"), F.lit(PRIOR).alias("_set")).unionByName(
+        train.select(*LINE_COLUMNS, F.lit("order_products__train").alias("source"), F.lit(TRAIN).alias("_set"))
+    )
+    lines = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    order_sets = normal.groupBy("order_id").agg(F.collect_set("eval_set").alias("_sets"))
+    located = lines.join(order_sets, "order_id", "left")
+    misplaced = located.where(F.col("_sets").isNull() | ~F.array_contains("_sets", F.col("_set")))
+    fault = F.when(F.col("_sets").isNull(), "orphan_line").otherwise("misfiled_line")
+
+    unknown = lines.join(products.select("product_id"), "product_id", "left_anti")
+
+    same_line = Window.partitionBy("source", "order_id", "product_id").orderBy("add_to_cart_order", "reordered")
+    surplus = F.col("_copies") - (F.row_number().over(same_line) == 1).cast("long")
+    repeated = lines.withColumn("_surplus", surplus).where(F.col("_surplus") > 0)
+
+    parts = [
+        _orders(duplicates, "duplicate_order_row", F.col("_copies") - 1),
+        _orders(conflicting, "conflicting_order_id", _once_per("order_id")),
+        _orders(bad, "bad_eval_set", F.lit(1)),
+        _orders(with_holes, "order_number_hole", _once_per("user_id")),
+        _orders(no_gap, "missing_gap", _once_per("order_id", "user_id")),
+        _orders(unfilled, "empty_prior_order", _once_per("order_id", "user_id")),
+        _lines(misplaced, fault, F.col("_copies")),
+        _lines(unknown, "unknown_product", F.col("_copies")),
+        _lines(repeated, "repeated_line", F.col("_surplus")),
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def rule_counts(quarantined: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ of fitting again.
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import unquote
 
 import basketlens
 
@@ -23,7 +24,7 @@ from basketlens.operators.evaluation import roc_auc
 from basketlens.operators.sampling import holdout_split, undersample
 from basketlens.plans.history_jobs import feature_table
 from basketlens.session import checkpoint_dir
-from basketlens.sources.fs import file_status, path_exists
+from basketlens.sources.fs import list_dir, path_exists
 from basketlens.sources.tables import read_history
 from basketlens.sources.sinks import write_table
 
@@ -33,15 +34,17 @@ KEYS = ["user_id", "product_id"]
 def model_store(spark: SparkSession, folder: str) -> str:
     """The store folder for models and results derived from ``folder``.
 
-    Keyed by a fingerprint of the input files (path, size, modification
-    time), the package version and the boosting settings, so a rewritten
-    input or changed code gets a fresh store.
+    Keyed by a fingerprint of the files beside and among the input files
+    (path, size, modification time), the package version and the boosting
+    settings, so a rewritten input or a new version gets a fresh store. Code
+    changed under the same version keeps the old one. Each folder is listed
+    once, however many files it holds.
     """
     h = read_history(spark, folder)
     entries = [basketlens.__version__, repr(M.BoostingParams())]
-    for name in sorted(h.orders.inputFiles() + h.prior.inputFiles() + h.train.inputFiles()):
-        st = file_status(spark, name)
-        entries.append(f"{name}:{st.size}:{st.modified}")
+    files = h.orders.inputFiles() + h.prior.inputFiles() + h.train.inputFiles()
+    for parent in sorted({unquote(name.rsplit("/", 1)[0]) for name in files}):
+        entries += sorted(f"{e.path}:{e.size}:{e.modified}" for e in list_dir(spark, parent) if not e.is_dir)
     digest = hashlib.sha1("\n".join(entries).encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/models/{digest}"
 

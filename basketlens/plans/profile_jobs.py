@@ -79,8 +79,7 @@ def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _labelled_projection(spark: SparkSession, folder: str) -> DataFrame:
-    f = feature_table(spark, folder)
-    return P.pca_projection(f).join(f.select("user_id", "product_id", "y"), ["user_id", "product_id"])
+    return P.pca_projection(feature_table(spark, folder), ["user_id", "product_id", "y"])
 
 
 def pca_class_histograms(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
@@ -159,8 +158,7 @@ def profile_features(spark: SparkSession, folder: str, out: str | None = None) -
     out = out or scratch_path(spark, "profile")
     write_table(feature_table(spark, folder), f"{out}/features")
     f = spark.read.parquet(f"{out}/features")
-    proj = P.pca_projection(f)
-    labelled = proj.join(f.select("user_id", "product_id", "y"), ["user_id", "product_id"])
+    labelled = P.pca_projection(f, ["user_id", "product_id", "y"])
     analyses = {
         "null_counts": P.null_counts(f),
         "row_counts": P.row_counts(read_table(spark, folder, "user_orders")),
@@ -172,7 +170,7 @@ def profile_features(spark: SparkSession, folder: str, out: str | None = None) -
         "class_histogram_days_min": P.class_histogram(f, "useritem_order_days_min_n5", "y", 50),
         "feature_label_rates": P.feature_label_rates(f, MODEL_FEATURES),
         "standardized": P.standardize(f, MODEL_FEATURES),
-        "pca_projection": proj,
+        "pca_projection": labelled.drop("y"),
         "pca_class_histograms": P.class_histogram(labelled, "pc_1", "y", 50)
         .select(F.lit("pc_1").alias("component"), "*")
         .unionByName(

@@ -52,14 +52,15 @@ def add_row_index(df: DataFrame, order_by, name: str = "index", start: int = 1)
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """``{table name: file path}`` for the ``*.csv`` files directly in ``folder``.
+    """``{table name: path}`` for each ``*.csv`` directly in ``folder``.
 
-    Only names are listed, nothing is read; other files are skipped.
+    A ``.csv`` may be one file or a folder of parts, each with a header. Only
+    names are listed, nothing is read; all else is skipped.
     """
     found = {
         e.name[: -len(".csv")]: e.path
         for e in list_dir(spark, folder)
-        if not e.is_dir and e.name.lower().endswith(".csv")
+        if e.name.lower().endswith(".csv")
     }
     return dict(sorted(found.items()))
 

@@ -54,15 +54,3 @@ def list_dir(spark: SparkSession, path: str) -> list[Entry]:
         )
         for st in fs.listStatus(p)
     ]
-
-
-def file_status(spark: SparkSession, path: str) -> Entry:
-    p, fs = _fs(spark, path)
-    st = fs.getFileStatus(p)
-    return Entry(
-        st.getPath().getName(),
-        st.getPath().toString(),
-        bool(st.isDirectory()),
-        int(st.getLen()),
-        int(st.getModificationTime()),
-    )

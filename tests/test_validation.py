@@ -45,3 +45,9 @@ def test_each_rule_counts_its_rows(spark):
         "empty_prior_order": 1,
         "misfiled_line": 1,
     }
+    stored = {rule: [r for r in q.collect() if r.rule == rule] for rule in RULES}
+    orphan = stored["orphan_line"][0]
+    assert (orphan.source, orphan.order_id, orphan.product_id, orphan.add_to_cart_order) == ("order_products__prior", 99, 100, 1)
+    assert {r.eval_set for r in stored["conflicting_order_id"]} == {"prior", "test"}
+    assert [r.add_to_cart_order for r in stored["repeated_line"]] == [2]
+    assert len(stored["order_number_hole"]) == 4 and {r.user_id for r in stored["order_number_hole"]} == {20}
