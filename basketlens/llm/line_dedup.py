@@ -154,12 +154,13 @@ def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
     return F.when(F.abs(gap) <= edits, _let(F.struct(rest[0].alias("a"), rest[1].alias("b")), distance) <= edits).otherwise(False)
 
 
-def near_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Links (a, b) between lines within ``edits`` edits; ``a`` comes first in the corpus.
+def _met_lines(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Where lines that share a segment meet, up to the comparison of their texts.
 
-    Where few lines share a segment, their pairs are listed and then get their
-    texts. Where many do, such as variants of one line, the texts go along and
-    only pairs that pass the comparison leave the join.
+    Returns the close pairs (a, b) of segments that few lines share, ``a``
+    being first in the corpus, and for the crowded ones, such as those of
+    variants of one line, the lines (key_a, a, ...) that have a segment and the
+    lines (key_b, b, ...) that look for it, both with their texts.
     """
     own, probes = _keys(F.col("text"), edits)
     index = lines.select(F.struct(*ID).alias("a"), F.explode(own).alias("key"))
@@ -171,22 +172,46 @@ def near_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     marks = crowded.select("key", F.lit(None).cast(calm.schema["a"].dataType).alias("a"))
     met = stored(calm.unionByName(marks).join(asked, "key").where("a is null or a != b"), "met-lines")
     pairs = met.where("a is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    in_crowd = met.where("a is null").select("key", "b")
+    in_crowd = met.where("a is null").select(F.col("key").alias("key_b"), "b")
     wanted = stored(met.select(F.explode(F.array_compact(F.array("a", "b"))).alias("id")).distinct(), "met-ids")
     small = wanted.count() <= BROADCAST_IDS
     texts = lines.select(F.struct(*ID).alias("id"), "text").join(F.broadcast(wanted) if small else wanted, "id", "left_semi")
     texts = stored(texts.withColumn("letters", letter_counts(F.col("text"))), "paired-lines")
     named = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"), F.col("letters").alias(f"letters_{name}"))
 
+    few = pairs.join(named("a"), "a").join(named("b"), "b").where(_close(edits)).select("a", "b")
+    having = index.join(crowded, "key", "left_semi").withColumnRenamed("key", "key_a").join(named("a"), "a")
+    return few, having, in_crowd.join(named("b"), "b")
+
+
+def _close(edits: int) -> Column:
+    """Whether ``text_a`` and ``text_b`` are within ``edits`` edits; most are told apart by their letters."""
     alike = letters_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * edits
-    close = alike & within_edits(F.col("text_a"), F.col("text_b"), edits)
-    few = pairs.join(named("a"), "a").join(named("b"), "b").where(close).select("a", "b")
-    left = index.join(crowded, "key", "left_semi").join(named("a"), "a")
-    right = in_crowd.join(named("b"), "b")
-    many = left.join(right, (left.key == right.key) & (F.col("a") != F.col("b")) & close)
+    return alike & within_edits(F.col("text_a"), F.col("text_b"), edits)
+
+
+def near_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """Links (a, b) between all lines within ``edits`` edits; ``a`` comes first in the corpus."""
+    few, having, asking = _met_lines(lines, edits)
+    many = having.join(asking, (F.col("key_a") == F.col("key_b")) & (F.col("a") != F.col("b")) & _close(edits))
     return few.unionByName(many.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
 
 
+def later_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """(doc_id, line) of every line that has an earlier one within ``edits`` edits.
+
+    One earlier line is enough, so a line leaves the comparison at the first
+    that it finds, and variants of one line are never paired with each other.
+    """
+    few, having, asking = _met_lines(lines, edits)
+    # Lines look for partners of their own length or shorter, so a shorter later line is found by the earlier one.
+    meet = (F.col("key_a") == F.col("key_b")) & _close(edits)
+    asks = asking.join(having, (F.col("a") < F.col("b")) & meet, "left_semi").select(F.col("b").alias("later"))
+    shorter = F.char_length("text_a") < F.char_length("text_b")
+    has = having.join(asking, (F.col("b") < F.col("a")) & shorter & meet, "left_semi").select(F.col("a").alias("later"))
+    return few.select(F.col("b").alias("later")).unionByName(asks).unionByName(has).select("later.*").distinct()
+
+
 def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, edits: int = MAX_EDITS) -> DataFrame:
     """Remove every line that an earlier line of the corpus equals or nearly equals.
 
@@ -198,7 +223,7 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, edits: i
     stays at least once.
     """
     lines = stored(distinct_lines(docs, shortest), "lines")
-    later = near_repeats(lines, edits).select("b.*").distinct()
+    later = later_repeats(lines, edits)
     own = lines.select(*ID).join(later, (lines.doc_id.eqNullSafe(later.doc_id)) & (lines.line == later.line), "left_anti")
     # Each document gets the places of the lines it keeps, as a text of 0s and 1s.
     places = own.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("at"))

@@ -97,11 +97,14 @@ def test_edit_distance_and_line_removal(spark, odd_docs):
 def test_crowded_lines_lose_no_link(spark):
     # Made-up variants of one line, more than the pairwise limit, each with one or two letters changed.
     rng = random.Random(4)
-    lines = sorted({"".join(rng.choice("qz") if rng.random() < 0.02 else c for c in PROSE) for _ in range(70)})
+    lines = {"".join(rng.choice("qz") if rng.random() < 0.02 else c for c in PROSE) for _ in range(70)}
+    lines = sorted(lines | {line[:50] + line[51:] for line in list(lines)[:20]})
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    found = {(r.a.doc_id, r.b.doc_id) for r in line_dedup.near_repeats(line_dedup.distinct_lines(docs)).collect()}
+    distinct = line_dedup.distinct_lines(docs)
+    found = {(r.a.doc_id, r.b.doc_id) for r in line_dedup.near_repeats(distinct).collect()}
     close = docs.alias("x").join(docs.alias("y"), F.expr("x.doc_id < y.doc_id and levenshtein(x.text, y.text) <= 2"))
     assert found == {tuple(r) for r in close.select("x.doc_id", "y.doc_id").collect()} and found
+    assert sorted(r.doc_id for r in line_dedup.later_repeats(distinct).collect()) == sorted({b for _, b in found})
 
 
 def test_simhash_groups(spark):
