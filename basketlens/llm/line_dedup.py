@@ -22,7 +22,7 @@ MAX_EDITS = 2
 SHORTEST_LINE = 30  # characters; shorter lines are never removed
 
 LETTERS = "etainosrhdlucgm"  # counted to tell most texts apart before they are compared
-CROWD = 32  # lines with the same segment from which on pairs are verified where they meet
+CROWD = 8  # lines with the same segment from which on they are compared where they meet, not listed as pairs
 BROADCAST_IDS = 500_000  # line ids (about 30 MB) that may be sent to all tasks; more are shuffled
 
 ID = ["doc_id", "line"]
