@@ -253,7 +253,7 @@ def encode_column(frame: DataFrame, text: Column, tokenizer: str) -> Column:
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         own = automaton.value
-        rows = [own.encode(t) for t in texts.to_pylist()]
+        rows = [own.encode(t.as_py()) for t in texts]  # one text at a time, to hold no second copy of the batch
         ends = np.cumsum([0, *map(len, rows)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
