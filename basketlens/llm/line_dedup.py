@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.storage import stored
 
 MAX_EDITS = 2
-SHORTEST_LINE = 30  # characters; shorter lines are never removed
+SHORTEST_LINE = 30  # characters; shorter lines go only if an earlier one equals them
 
 LETTERS = "etainosrhdlucgm"  # counted to tell most texts apart before they are compared
 CROWD = 8  # lines with the same segment from which on they are compared where they meet, not listed as pairs
@@ -33,9 +33,14 @@ def text_lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
 
 
+def is_blank(line: Column) -> Column:
+    """Whether a line has nothing but white space."""
+    return ~line.rlike(r"\S")
+
+
 def distinct_lines(docs: DataFrame, shortest: int = SHORTEST_LINE) -> DataFrame:
-    """Every different line of ``shortest`` characters or more, at its first place."""
-    lines = text_lines(docs).where(F.char_length("text") >= shortest)
+    """Every different line of ``shortest`` characters or more that isn't blank, at its first place."""
+    lines = text_lines(docs).where((F.char_length("text") >= shortest) & ~is_blank(F.col("text")))
     first = lines.groupBy("text").agg(F.min(F.struct(*ID)).alias("at"))
     return first.select("at.*", "text")
 
@@ -216,20 +221,20 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, edits: i
     """Remove every line that an earlier line of the corpus equals or nearly equals.
 
     Lines are in the order of doc_id and place; NULL doc_ids come first. A
-    line of ``shortest`` characters or more goes if an earlier one is within
-    ``edits`` edits, whether or not that one stays; shorter lines stay. All
+    line goes if an earlier one equals it, or, from ``shortest`` characters on,
+    is within ``edits`` edits, whether or not that one stays. Blank lines stay. All
     columns and rows are kept, with the shortened ``text``; NULL texts stay
     NULL. Rows with the same doc_id count as one document, of which a line
     stays at least once.
     """
-    lines = stored(distinct_lines(docs, shortest), "lines")
-    later = later_repeats(lines, edits)
+    lines = stored(distinct_lines(docs, 1), "lines")
+    later = later_repeats(lines.where(F.char_length("text") >= shortest), edits)
     own = lines.select(*ID).join(later, (lines.doc_id.eqNullSafe(later.doc_id)) & (lines.line == later.line), "left_anti")
     # Each document gets the places of the lines it keeps, as a text of 0s and 1s.
     places = own.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("at"))
     before = lambda i: F.when(i == 0, -1).otherwise(F.get("at", i - 1))
     marks = F.transform("at", lambda place, i: F.concat(F.repeat(F.lit("0"), place - before(i) - 1), F.lit("1")))
     kept = stored(places.select(F.col("doc_id").alias("_owner"), F.array_join(marks, "").cast("binary").alias("_kept")), "kept-lines")
-    stays = lambda line, i: (F.char_length(line) < shortest) | F.coalesce(F.substr("_kept", i + 1, F.lit(1)) == F.lit(b"1"), F.lit(False))
+    stays = lambda line, i: is_blank(line) | F.coalesce(F.substr("_kept", i + 1, F.lit(1)) == F.lit(b"1"), F.lit(False))
     joined = docs.join(kept, docs.doc_id.eqNullSafe(kept["_owner"]), "left")
     return joined.withColumn("text", F.array_join(F.filter(F.split("text", "\n", -1), stays), "\n")).select(docs.columns)

@@ -94,6 +94,12 @@ def test_edit_distance_and_line_removal(spark, odd_docs):
     assert kept[5].startswith("Before") and kept[6] == "a\n\nb  c \n "
 
 
+def test_short_lines_stay_once(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\n\none"), (2, "two\n\nAll rights reserved."), (3, "one\n \nTwo")], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert kept == {1: "All rights reserved.\n\none", 2: "two\n", 3: " \nTwo"}
+
+
 def test_crowded_lines_lose_no_link(spark):
     # Made-up variants of one line, more than the pairwise limit, each with one or two letters changed.
     rng = random.Random(4)
