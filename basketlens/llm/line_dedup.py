@@ -16,7 +16,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.storage import stored
+from basketlens.llm.storage import numbered, stored
 
 MAX_EDITS = 2
 SHORTEST_LINE = 30  # characters; shorter lines go only if an earlier one equals them
@@ -224,17 +224,18 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, edits: i
     line goes if an earlier one equals it, or, from ``shortest`` characters on,
     is within ``edits`` edits, whether or not that one stays. Blank lines stay. All
     columns and rows are kept, with the shortened ``text``; NULL texts stay
-    NULL. Rows with the same doc_id count as one document, of which a line
-    stays at least once.
+    NULL. Rows that share a doc_id, or have none, are documents of their own,
+    in any order.
     """
-    lines = stored(distinct_lines(docs, 1), "lines")
+    rows = numbered(docs)
+    lines = stored(distinct_lines(rows.select(F.struct("doc_id", "_row").alias("doc_id"), "text"), 1), "lines")
     later = later_repeats(lines.where(F.char_length("text") >= shortest), edits)
-    own = lines.select(*ID).join(later, (lines.doc_id.eqNullSafe(later.doc_id)) & (lines.line == later.line), "left_anti")
-    # Each document gets the places of the lines it keeps, as a text of 0s and 1s.
-    places = own.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("at"))
+    own = lines.select(*ID).join(later, ID, "left_anti")
+    # Each row gets the places of the lines it keeps, as a text of 0s and 1s.
+    places = own.groupBy(F.col("doc_id._row").alias("_owner")).agg(F.sort_array(F.collect_set("line")).alias("at"))
     before = lambda i: F.when(i == 0, -1).otherwise(F.get("at", i - 1))
     marks = F.transform("at", lambda place, i: F.concat(F.repeat(F.lit("0"), place - before(i) - 1), F.lit("1")))
-    kept = stored(places.select(F.col("doc_id").alias("_owner"), F.array_join(marks, "").cast("binary").alias("_kept")), "kept-lines")
+    kept = stored(places.select("_owner", F.array_join(marks, "").cast("binary").alias("_kept")), "kept-lines")
     stays = lambda line, i: is_blank(line) | F.coalesce(F.substr("_kept", i + 1, F.lit(1)) == F.lit(b"1"), F.lit(False))
-    joined = docs.join(kept, docs.doc_id.eqNullSafe(kept["_owner"]), "left")
+    joined = rows.join(kept, rows["_row"] == kept["_owner"], "left")
     return joined.withColumn("text", F.array_join(F.filter(F.split("text", "\n", -1), stays), "\n")).select(docs.columns)

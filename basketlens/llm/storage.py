@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketlens.session import scratch_path
 
@@ -16,3 +17,11 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = scratch_path(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number in ``_row`` that tells rows apart, also those with equal or missing ids.
+
+    The numbers are stored with the rows, as computing them again could deal them differently.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")

@@ -100,6 +100,15 @@ def test_short_lines_stay_once(spark):
     assert kept == {1: "All rights reserved.\n\none", 2: "two\n", 3: " \nTwo"}
 
 
+def test_lines_of_rows_with_equal_or_missing_ids(spark):
+    other = [f"{word} is the first word of a line that nothing else resembles: {word * 5}" for word in ("mill", "bridge", "summer")]
+    rows = [(None, PROSE), (None, PROSE.replace("old", "odd") + "\n" + other[0]), (7, other[1] + "\n" + PROSE), (7, other[2] + "\n" + PROSE), (7, other[2] + "\n" + PROSE)]
+    left = [r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    lines = [line for text in left for line in text.split("\n") if line]
+    assert len(left) == 5 and sorted(line for line in lines if line in other) == sorted(other)
+    assert len(lines) == len(other) + 1
+
+
 def test_crowded_lines_lose_no_link(spark):
     # Made-up variants of one line, more than the pairwise limit, each with one or two letters changed.
     rng = random.Random(4)
