@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from basketlens.llm.components import connected_components
-from basketlens.llm.storage import stored
+from basketlens.llm.storage import numbered, stored
 
 SHINGLE = 3
 MAX_BITS = 2
@@ -179,6 +179,13 @@ def close_pairs(fingerprints: DataFrame, most: int = MAX_BITS) -> DataFrame:
     return groups.mapInArrow(_compare(most), "a long, b long").distinct()
 
 
+def _grouped(prints: DataFrame, most: int) -> DataFrame:
+    """(fp, first, component): distinct fingerprints, what came with them, and their groups."""
+    nodes = stored(prints, "nodes")
+    groups = connected_components(close_pairs(nodes.select("fp"), most))
+    return nodes.join(groups, nodes.fp == groups.node, "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, most: int = MAX_BITS) -> DataFrame:
     """(doc_id, fp, component_id): each document's fingerprint and group.
 
@@ -189,10 +196,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, most: int = MAX_BITS)
     without naming it.
     """
     prints = stored(docs.select("doc_id", fingerprint_column(F.col("text"), size).alias("fp")), "fingerprints")
-    nodes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "nodes")
-    groups = connected_components(close_pairs(nodes.select("fp"), most))
-    named = nodes.join(groups, nodes.fp == groups.node, "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
-    named = stored(named, "groups")
+    named = stored(_grouped(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), most), "groups")
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
     by_print = stored(named.join(least, "component").select("fp", "component_id"), "members")
     return prints.join(by_print, "fp").select("doc_id", "fp", "component_id")
@@ -205,6 +209,10 @@ def simhash_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of every near-duplicate group."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of every near-duplicate group: one with the smallest doc_id, or without any if none has one."""
+    rows = numbered(docs)
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
+    prints = rows.select(order.alias("at"), fingerprint_column(F.col("text")).alias("fp"))
+    groups = _grouped(prints.groupBy("fp").agg(F.min("at").alias("first")), MAX_BITS)
+    chosen = groups.groupBy("component").agg(F.min("first").alias("first")).select("first._row")
+    return rows.join(stored(chosen, "chosen-rows"), "_row", "left_semi").select(docs.columns)

@@ -150,6 +150,13 @@ def test_simhash_of_odd_documents(odd_docs):
     assert rows[3].fingerprint == "0" * 16 and rows[3].component_id == 2
 
 
+def test_one_row_of_each_group_stays(spark):
+    other = "Nothing of this text is found in any other one, whatever their ids may be"
+    rows = [(None, PROSE), (5, PROSE), (5, PROSE), (9, PROSE), (None, other), (None, other), (5, "A third text that shares its id with others but none of the words")]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame([rows[1], rows[4], rows[6]], "doc_id long, text string").collect()))
+
+
 def test_contamination_and_proximity(spark, odd_docs):
     items = [("10", " ".join(PROSE.split()[2:17])), ("9", "b c"), ("8", None), ("7", "!?")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
