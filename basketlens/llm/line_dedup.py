@@ -6,6 +6,12 @@ segments of every line are indexed by line length, segment number and hash,
 and every line probes the lengths and places at which a partner's segment can
 lie. Pairs that meet are verified with a bit-parallel edit distance, limited to
 the diagonals that few edits can reach.
+
+Longer lines may differ in more places. They are cut after certain letters, so
+a changed word moves no other cut, and every two neighbouring parts are a
+passage that is looked up wherever it lies in a line. The number of passages
+grows with the line. An edit changes three of them at most, so lines with more
+than ``3 * MAX_EDITS`` need no segments.
 """
 
 from __future__ import annotations
@@ -19,8 +25,11 @@ from pyspark.sql import functions as F
 from basketlens.llm.storage import numbered, stored
 
 MAX_EDITS = 2
+EDIT_SHARE = 0.1  # of the shorter line's characters, where that is more than MAX_EDITS: one or two words of a usual line
 SHORTEST_LINE = 30  # characters; shorter lines go only if an earlier one equals them
 
+PART_END = "(?<=[pvkbgm])"
+SHORTEST_PASSAGE = 16  # characters
 LETTERS = "etainosrhdlucgm"  # counted to tell most texts apart before they are compared
 CROWD = 8  # lines with the same segment from which on they are compared where they meet, not listed as pairs
 BROADCAST_IDS = 500_000  # line ids (about 30 MB) that may be sent to all tasks; more are shuffled
@@ -70,6 +79,16 @@ def _keys(text: Column, edits: int) -> tuple[Column, Column]:
     return F.array(*own), F.array(*probes)
 
 
+def _passages(text: Column) -> Column:
+    """Hashes of every two neighbouring parts of a line."""
+
+    def joined(parts: Column) -> Column:
+        return F.transform(parts, lambda part, i: F.concat(part, F.get(parts, i + 1)))
+
+    long = F.filter(_let(F.split(text, PART_END, -1), joined), lambda p: F.char_length(p) >= SHORTEST_PASSAGE)
+    return F.array_distinct(F.transform(long, lambda p: F.xxhash64(p)))
+
+
 def letter_counts(text: Column) -> Column:
     """How often each of ``LETTERS`` occurs, modulo 16, in four bits each."""
     count = lambda c: (F.char_length(text) - F.char_length(F.replace(text, F.lit(c), F.lit("")))).cast("long")
@@ -159,8 +178,8 @@ def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
     return F.when(F.abs(gap) <= edits, _let(F.struct(rest[0].alias("a"), rest[1].alias("b")), distance) <= edits).otherwise(False)
 
 
-def _met_lines(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Where lines that share a segment meet, up to the comparison of their texts.
+def _met_lines(lines: DataFrame, edits: int, share: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Where lines that share a segment or passage meet, up to the comparison of their texts.
 
     Returns the close pairs (a, b) of segments that few lines share, ``a``
     being first in the corpus, and for the crowded ones, such as those of
@@ -168,8 +187,10 @@ def _met_lines(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame, Data
     lines (key_b, b, ...) that look for it, both with their texts.
     """
     own, probes = _keys(F.col("text"), edits)
-    index = lines.select(F.struct(*ID).alias("a"), F.explode(own).alias("key"))
-    asked = lines.select(F.struct(*ID).alias("b"), F.explode(F.array_distinct(probes)).alias("key"))
+    cut = lines.withColumn("passages", _passages(F.col("text")))
+    keys = lambda segments: F.when(F.size("passages") > 3 * edits, F.col("passages")).otherwise(F.concat("passages", segments))
+    index = cut.select(F.struct(*ID).alias("a"), F.explode(keys(own)).alias("key"))
+    asked = cut.select(F.struct(*ID).alias("b"), F.explode(keys(F.array_distinct(probes))).alias("key"))
     crowded = stored(index.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("key"), "crowded-segments")
 
     # A crowded segment takes part once, without a line, to find the lines that ask for it.
@@ -184,52 +205,63 @@ def _met_lines(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame, Data
     texts = stored(texts.withColumn("letters", letter_counts(F.col("text"))), "paired-lines")
     named = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"), F.col("letters").alias(f"letters_{name}"))
 
-    few = pairs.join(named("a"), "a").join(named("b"), "b").where(_close(edits)).select("a", "b")
+    few = pairs.join(named("a"), "a").join(named("b"), "b").where(_close(edits, share)).select("a", "b")
     having = index.join(crowded, "key", "left_semi").withColumnRenamed("key", "key_a").join(named("a"), "a")
     return few, having, in_crowd.join(named("b"), "b")
 
 
-def _close(edits: int) -> Column:
-    """Whether ``text_a`` and ``text_b`` are within ``edits`` edits; most are told apart by their letters."""
-    alike = letters_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * edits
-    return alike & within_edits(F.col("text_a"), F.col("text_b"), edits)
+def _close(edits: int, share: float) -> Column:
+    """Whether ``text_a`` and ``text_b`` are within the edits for their length; most are told apart by their letters."""
+    a, b = F.col("text_a"), F.col("text_b")
+    most = F.greatest(F.lit(edits), (F.least(F.char_length(a), F.char_length(b)) * share).cast("int"))
+    alike = letters_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * most
+    few = within_edits(a, b, edits)
+    if not share:
+        return alike & few
+    near = F.abs(F.char_length(a) - F.char_length(b)) <= most
+    return alike & near & F.when(most > edits, F.call_function("levenshtein", a, b, most) >= 0).otherwise(few)
+
 
+def near_repeats(lines: DataFrame, edits: int = MAX_EDITS, share: float = 0) -> DataFrame:
+    """Links (a, b) between all lines within ``edits`` edits; ``a`` comes first in the corpus.
 
-def near_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Links (a, b) between all lines within ``edits`` edits; ``a`` comes first in the corpus."""
-    few, having, asking = _met_lines(lines, edits)
-    many = having.join(asking, (F.col("key_a") == F.col("key_b")) & (F.col("a") != F.col("b")) & _close(edits))
+    With a ``share``, also between lines that differ in up to this share of
+    their characters and have a passage in common.
+    """
+    few, having, asking = _met_lines(lines, edits, share)
+    many = having.join(asking, (F.col("key_a") == F.col("key_b")) & (F.col("a") != F.col("b")) & _close(edits, share))
     return few.unionByName(many.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
 
 
-def later_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """(doc_id, line) of every line that has an earlier one within ``edits`` edits.
+def later_repeats(lines: DataFrame, edits: int = MAX_EDITS, share: float = 0) -> DataFrame:
+    """(doc_id, line) of every line that ``near_repeats`` links with an earlier one.
 
     One earlier line is enough, so a line leaves the comparison at the first
     that it finds, and variants of one line are never paired with each other.
     """
-    few, having, asking = _met_lines(lines, edits)
+    few, having, asking = _met_lines(lines, edits, share)
     # Lines look for partners of their own length or shorter, so a shorter later line is found by the earlier one.
-    meet = (F.col("key_a") == F.col("key_b")) & _close(edits)
+    meet = (F.col("key_a") == F.col("key_b")) & _close(edits, share)
     asks = asking.join(having, (F.col("a") < F.col("b")) & meet, "left_semi").select(F.col("b").alias("later"))
     shorter = F.char_length("text_a") < F.char_length("text_b")
     has = having.join(asking, (F.col("b") < F.col("a")) & shorter & meet, "left_semi").select(F.col("a").alias("later"))
     return few.select(F.col("b").alias("later")).unionByName(asks).unionByName(has).select("later.*").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, edits: int = MAX_EDITS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, edits: int = MAX_EDITS, share: float = EDIT_SHARE) -> DataFrame:
     """Remove every line that an earlier line of the corpus equals or nearly equals.
 
     Lines are in the order of doc_id and place; NULL doc_ids come first. A
     line goes if an earlier one equals it, or, from ``shortest`` characters on,
-    is within ``edits`` edits, whether or not that one stays. Blank lines stay. All
+    is within ``edits`` edits, or within ``share`` of its length where they have
+    a passage in common, whether or not that one stays. Blank lines stay. All
     columns and rows are kept, with the shortened ``text``; NULL texts stay
     NULL. Rows that share a doc_id, or have none, are documents of their own,
     in any order.
     """
     rows = numbered(docs)
     lines = stored(distinct_lines(rows.select(F.struct("doc_id", "_row").alias("doc_id"), "text"), 1), "lines")
-    later = later_repeats(lines.where(F.char_length("text") >= shortest), edits)
+    later = later_repeats(lines.where(F.char_length("text") >= shortest), edits, share)
     own = lines.select(*ID).join(later, ID, "left_anti")
     # Each row gets the places of the lines it keeps, as a text of 0s and 1s.
     places = own.groupBy(F.col("doc_id._row").alias("_owner")).agg(F.sort_array(F.collect_set("line")).alias("at"))

@@ -100,6 +100,21 @@ def test_short_lines_stay_once(spark):
     assert kept == {1: "All rights reserved.\n\none", 2: "two\n", 3: " \nTwo"}
 
 
+def test_long_lines_with_changed_words(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("etaoinshrdlucmgpbvk", k=rng.randint(2, 9))) for _ in range(2000)]
+    rows, n = [], 60
+    for i in range(n):
+        line = rng.choices(words, k=35)
+        rows.append((i, " ".join(line)))
+        for at in rng.sample(range(35), 1 + i % 2):
+            line[at] = rng.choice(words)
+        rows.append((1000 + i, " ".join(line)))
+    kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(kept[i] == text for i, text in rows if i < n)
+    assert sum(kept[1000 + i] == "" for i in range(n)) >= 0.95 * n
+
+
 def test_lines_of_rows_with_equal_or_missing_ids(spark):
     other = [f"{word} is the first word of a line that nothing else resembles: {word * 5}" for word in ("mill", "bridge", "summer")]
     rows = [(None, PROSE), (None, PROSE.replace("old", "odd") + "\n" + other[0]), (7, other[1] + "\n" + PROSE), (7, other[2] + "\n" + PROSE), (7, other[2] + "\n" + PROSE)]
