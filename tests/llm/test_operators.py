@@ -197,6 +197,21 @@ def test_chunks_keep_first_places(spark):
     assert rows[2].n_removed > 300 and rows[2].text.startswith(other[1]) and rows[2].text.endswith(other[2])
 
 
+def test_passages_of_51_words_are_found(spark):
+    rng = random.Random(10)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(3000)]
+    prose = lambda n: " ".join(rng.choices(words, k=n))
+    passages = [prose(51) for _ in range(300)]
+    rows = [(i, f"{prose(40)} {p} {prose(40)}") for i, p in enumerate(passages)]
+    rows += [(1000 + i, f"{prose(40)} {p} {prose(40)}") for i, p in enumerate(passages)]
+    # Parts of 40 bytes, each found in an earlier text, in an order that none has.
+    rows.append((2000, "".join(p[80:120] for p in passages)))
+    found = {r.doc_id: r for r in chunk_dedup.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    removed = [found[1000 + i].n_removed / len(p) for i, p in enumerate(passages)]
+    assert sum(share == 0 for share in removed) <= 6 and sum(removed) > 0.8 * len(removed) and max(removed) < 1.1
+    assert found[2000].n_removed == 0 and not any(found[i].n_removed for i in range(300))
+
+
 def test_quality_on_held_out_documents(spark):
     # Made-up prose and junk.
     rng, rows = random.Random(9), []
