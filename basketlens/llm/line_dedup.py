@@ -211,15 +211,22 @@ def _met_lines(lines: DataFrame, edits: int, share: float) -> tuple[DataFrame, D
 
 
 def _close(edits: int, share: float) -> Column:
-    """Whether ``text_a`` and ``text_b`` are within the edits for their length; most are told apart by their letters."""
+    """Whether ``text_a`` and ``text_b`` are within the edits for their length.
+
+    Most are told apart by their letters, and beyond ``edits`` by their words:
+    edits to a tenth of the characters leave about half of the words or more.
+    """
     a, b = F.col("text_a"), F.col("text_b")
-    most = F.greatest(F.lit(edits), (F.least(F.char_length(a), F.char_length(b)) * share).cast("int"))
-    alike = letters_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * most
-    few = within_edits(a, b, edits)
+    alike = letters_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * edits
+    few = alike & within_edits(a, b, edits)
     if not share:
-        return alike & few
-    near = F.abs(F.char_length(a) - F.char_length(b)) <= most
-    return alike & near & F.when(most > edits, F.call_function("levenshtein", a, b, most) >= 0).otherwise(few)
+        return few
+    most = (F.least(F.char_length(a), F.char_length(b)) * share).cast("int")
+    near = (most > edits) & (F.abs(F.char_length(a) - F.char_length(b)) <= most)
+    words_a, words_b = F.array_distinct(F.split(a, " ")), F.array_distinct(F.split(b, " "))
+    words = F.least(F.size(words_a), F.size(words_b))
+    related = (words < 8) | (2 * F.size(F.array_intersect(words_a, words_b)) >= words)
+    return few | (near & related & (F.call_function("levenshtein", a, b, most) >= 0))
 
 
 def near_repeats(lines: DataFrame, edits: int = MAX_EDITS, share: float = 0) -> DataFrame:
