@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.llm import bpe, chunk_dedup, decontaminate, line_dedup, quality, repeats, simhash, token_counts, topk
+from basketlens.llm import bpe, chunk_dedup, decontaminate, line_dedup, packing, quality, repeats, simhash, token_counts, topk
 
 
 def byte_level_vocabulary() -> str:
@@ -66,3 +66,8 @@ def count_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None)
 def remove_repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without passages that earlier ones hold."""
     return chunk_dedup.drop_repeated_chunks(_table(spark, folder, "documents"))
+
+
+def pack_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Places of all documents' token ids in as few training sequences as possible."""
+    return packing.packing_digests(_table(spark, folder, "documents"), tokenizer or byte_level_vocabulary())
