@@ -86,9 +86,9 @@ def _scan(sent, k: int, same_label: bool):
             for (anchor_id, label, vector, windows), found in zip(anchors, best):
                 low, high = np.array(windows, np.int64).reshape(-1, 2).T
                 floor = np.array([scores[-1] if len(scores) == k else LEAST for scores, _ in found], np.int64)
-                rows, scores = scan_windows(columns, vector, of_label[label], low, high, floor, k)
-                others = ids[rows] != anchor_id
-                rows, scores = ids[rows[others]], scores[others]
+                candidates = of_label[label]
+                rows, scores = scan_windows(columns, vector, candidates[ids[candidates] != anchor_id], low, high, floor, k)
+                rows = ids[rows]
                 for i in range(len(low)) if len(rows) else ():
                     inside = (scores >= low[i]) & (scores <= high[i])
                     s, r = np.append(found[i][0], scores[inside]), np.append(found[i][1], rows[inside])

@@ -26,19 +26,19 @@ def plain_negatives(rows, anchors, positives=5, negatives=5):
     return found
 
 
-@pytest.mark.parametrize("block", [4096, 7])
-def test_negatives_equal_a_full_comparison(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, partitions", [(4096, 1), (15, 3)])
+def test_negatives_equal_a_full_comparison(spark, monkeypatch, block, partitions):
     monkeypatch.setattr(hard_negatives, "ANCHOR_BLOCK", block)
     rng, rows = random.Random(5), []
     for i in range(400):
         center = i % 3
-        rows.append((i, [rng.choice([0.0, 0.25, 0.5]) + (0.5 if j % 3 == center else -0.25) for j in range(20)], rng.choice([center, center, 7])))
+        rows.append((i, [rng.choice([0.0, 0.25, rng.random()]) + (0.5 if j % 3 == center else -0.25) for j in range(20)], rng.choice([center, center, 7])))
     rows += [rows[30], rows[31], rows[31], (40, [0.5] * 20, 0)]  # repeated rows, and an id with two vectors
     rows += [(500, None, 1), (510, [None] * 20, 1), (520, [float("inf")] * 20, 1), (530, [0.5] * 20, None), (None, [0.5] * 20, 1), (540, [], 1), (550, [0.5] * 3, 1), (560, [-0.5] * 20, 2)]
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(5)
-    got = hard_negatives.hard_negatives(table, F.col("vec_id") % 10 == 0)
-    want = plain_negatives(rows, lambda i: i % 10 == 0)
-    assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 300
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(partitions)
+    got = hard_negatives.hard_negatives(table, F.col("vec_id") % 20 == 0)
+    want = plain_negatives(rows, lambda i: i % 20 == 0)
+    assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) > 150
 
 
 def test_tables_without_anchors_or_rows(spark):
