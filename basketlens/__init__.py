@@ -3,7 +3,7 @@
 The package turns raw grocery order histories into a labelled
 user-product feature table, profiles that table, and trains and
 evaluates a boosted-tree model of which products a user buys again.
-Every step is a DataFrame (or MLlib) job, so it runs unchanged from a
+Every step is a DataFrame job, so it runs unchanged from a
 laptop to a large cluster.
 
 Layout:
@@ -17,6 +17,6 @@ Layout:
 
 from basketlens.schemas import FEATURE_COLUMNS, MODEL_FEATURES
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = ["FEATURE_COLUMNS", "MODEL_FEATURES", "__version__"]

@@ -65,9 +65,12 @@ def hash_rank_with_counts(
     bucket_bits: int = 10,
 ) -> tuple[DataFrame, DataFrame]:
     """``hash_rank`` plus its small ``(classes..., _bucket, _n)`` count table,
-    from which callers can derive class sizes without another pass."""
+    from which callers can derive class sizes without another pass.
+
+    The rows are checkpointed, as both the counts and the ranks need them."""
     shift = HASH_BITS - bucket_bits
-    tagged = df.withColumn("_bucket", F.shiftright(F.col(hash_col), shift))
+    checkpoint_dir(df.sparkSession)
+    tagged = df.withColumn("_bucket", F.shiftright(F.col(hash_col), shift)).checkpoint()
     counts = tagged.groupBy(*classes, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = _offsets(counts, classes, "_bucket", "_n").drop("_n")
     joined = tagged.join(F.broadcast(offsets), [*classes, "_bucket"], "inner")

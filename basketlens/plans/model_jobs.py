@@ -15,7 +15,6 @@ from urllib.parse import unquote
 
 import basketlens
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +60,7 @@ def split_features(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
 def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     """Fit boosted trees (100 trees, depth 5, rate 0.1) on the training side.
 
-    Returns one row per fitted tree: index, weight, node count and depth.
+    Returns one row per fitted tree: index, total gain, node count and depth.
     """
     train, _ = split_features(spark, folder)
     return M.tree_summary(M.fit_boosted_trees(train), spark)
@@ -75,7 +74,7 @@ def fit_sampled_model(spark: SparkSession, folder: str) -> DataFrame:
     ROC area. The two classes are equal only in the fitting rows.
     """
     train, test = split_features(spark, folder)
-    model = M.fit_pipeline(train, sampled=True)
+    model = M.fit_candidate(train, sampled=True)
     fitted_on = undersample(train)
     scored = M.predict_proba(model, test)
     area = roc_auc(scored, "probability").first()
@@ -87,7 +86,7 @@ def fit_sampled_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "stage string, n_rows bigint, n_positive bigint, auc double")
 
 
-def fitted_candidate(spark: SparkSession, folder: str, candidate: str = M.BOOSTED) -> PipelineModel:
+def fitted_candidate(spark: SparkSession, folder: str, candidate: str = M.BOOSTED) -> M.BoostedTrees:
     """``candidate`` fitted on the whole training side, stored once per input.
 
     Every job that needs this fit (the refit of the search winner, holdout
@@ -95,12 +94,12 @@ def fitted_candidate(spark: SparkSession, folder: str, candidate: str = M.BOOSTE
     agree exactly.
     """
     path = f"{model_store(spark, folder)}/fitted/{candidate}"
-    if path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        return PipelineModel.load(path)
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return M.BoostedTrees.load(spark, path)
     train, _ = split_features(spark, folder)
-    model = M.fit_pipeline(train, sampled=candidate == M.UNDERSAMPLED)
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    model = M.fit_candidate(train, sampled=candidate == M.UNDERSAMPLED)
+    model.save(spark, path)
+    return M.BoostedTrees.load(spark, path)
 
 
 def search_and_refit(spark: SparkSession, folder: str) -> str:
@@ -110,21 +109,19 @@ def search_and_refit(spark: SparkSession, folder: str) -> str:
     store = model_store(spark, folder)
     if path_exists(spark, f"{store}/best_candidate/_SUCCESS"):
         return store
-    if not path_exists(spark, f"{store}/cv_results/_SUCCESS"):
-        train, _ = split_features(spark, folder)
-        write_table(M.cross_validate(train), f"{store}/cv_results")
-    summary = M.summarize_cv(spark.read.parquet(f"{store}/cv_results"))
+    train, _ = split_features(spark, folder)
+    summary = M.summarize_cv(M.cross_validate(train, path=f"{store}/cv_results"))
     best = summary.where(F.col("rank") == 1).select("candidate")
     fitted_candidate(spark, folder, best.first()["candidate"])
     write_table(best.coalesce(1), f"{store}/best_candidate")
     return store
 
 
-def load_best_model(spark: SparkSession, folder: str) -> PipelineModel:
+def load_best_model(spark: SparkSession, folder: str) -> M.BoostedTrees:
     """The model ``train_reorder_model`` chose and refit for this input, reloaded."""
     store = search_and_refit(spark, folder)
     best = spark.read.parquet(f"{store}/best_candidate").first()["candidate"]
-    return PipelineModel.load(f"{store}/fitted/{best}")
+    return M.BoostedTrees.load(spark, f"{store}/fitted/{best}")
 
 
 def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,9 +196,9 @@ def save_load_model(spark: SparkSession, folder: str) -> DataFrame:
     model = M.fit_boosted_trees(train)
     store = search_and_refit(spark, folder)
     path = f"{store}/saved_boosted_trees"
-    model.write().overwrite().save(path)
+    model.save(spark, path)
     write_table(spark.read.parquet(f"{store}/cv_results"), f"{store}/saved_boosted_trees_search")
-    loaded = PipelineModel.load(path)
+    loaded = M.BoostedTrees.load(spark, path)
     both = M.predict_proba(loaded, M.predict_proba(model, test, "probability_fitted"), "probability_loaded")
     return both.select(*KEYS, "probability_fitted", "probability_loaded")
 

@@ -4,7 +4,6 @@ of 0.1 or 0.8 that drives both its history and its label."""
 import math
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from basketlens.operators import model as M
@@ -62,8 +61,8 @@ def test_scores_are_probabilities_and_repeatable(fitted):
 def test_save_and_reload_scores_the_same(spark, fitted):
     model, _, test = fitted
     path = scratch_path(spark, "model")
-    model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
+    model.save(spark, path)
+    loaded = M.BoostedTrees.load(spark, path)
     a = M.predict_proba(model, test, "p1").select("user_id", "product_id", "p1")
     b = M.predict_proba(loaded, test, "p2").select("user_id", "product_id", "p2")
     assert a.join(b, ["user_id", "product_id"]).where("p1 <> p2").count() == 0
