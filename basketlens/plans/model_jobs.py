@@ -11,6 +11,10 @@ of fitting again.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
+from dataclasses import replace
+from itertools import product
+from statistics import fmean, pstdev
 from urllib.parse import unquote
 
 import basketlens
@@ -136,6 +140,60 @@ def train_reorder_model(spark: SparkSession, folder: str) -> DataFrame:
     return M.summarize_cv(spark.read.parquet(f"{store}/cv_results"))
 
 
+def tune_model_settings(
+    spark: SparkSession,
+    folder: str,
+    undersampled: Sequence[bool] = (False, True),
+    max_depth: Sequence[int] = (3, 5),
+    n_trees: Sequence[int] = (100,),
+    learning_rate: Sequence[float] = (0.1,),
+    min_gain: Sequence[float] = (0.0,),
+) -> DataFrame:
+    """Try every combination of the listed settings, and keep the best model.
+
+    One row per combination with the mean and standard deviation of its ROC
+    areas over five folds, and its rank: highest mean first, ties by not
+    under-sampled, then the smaller settings. The best combination is fitted on
+    the whole training side and saved, with these rows beside it, in the model
+    store's ``tuned`` folder. A search that is stopped, or widened by more
+    values, uses the results that are there.
+    """
+    names = ("undersampled", "max_depth", "n_trees", "learning_rate", "min_gain")
+    values = product(
+        sorted(set(map(bool, undersampled))),
+        sorted(set(max_depth)),
+        sorted(set(n_trees)),
+        sorted({float(x) for x in learning_rate}),
+        sorted({float(x) for x in min_gain}),
+    )
+    grid = {}
+    for combination in values:
+        settings = dict(zip(names, combination))
+        label = ", ".join(f"{name}={value}" for name, value in settings.items())
+        sampled = settings.pop("undersampled")
+        grid[label] = (combination, sampled, replace(M.BoostingParams(), **settings))
+
+    store = f"{model_store(spark, folder)}/tuned"
+    train, _ = split_features(spark, folder)
+    candidates = {label: (sampled, params) for label, (_, sampled, params) in grid.items()}
+    areas: dict[str, list[float]] = {label: [] for label in grid}
+    for r in M.cross_validate(train, candidates=candidates, path=f"{store}/folds").collect():
+        if r.auc is not None:
+            areas[r.candidate].append(r.auc)
+    mean = {label: fmean(a) if a else None for label, a in areas.items()}
+    best_first = sorted(grid, key=lambda label: (mean[label] is None, -(mean[label] or 0), grid[label][0]))
+
+    _, sampled, params = grid[best_first[0]]
+    M.fit_candidate(train, sampled, params).save(spark, f"{store}/model")
+    rows = [
+        (*grid[label][0], mean[label], pstdev(areas[label]) if areas[label] else None, place + 1)
+        for place, label in enumerate(best_first)
+    ]
+    schema = "undersampled boolean, max_depth int, n_trees int, learning_rate double, min_gain double, mean_auc double, std_auc double, rank int"
+    write_table(spark.createDataFrame(rows, schema).coalesce(1), f"{store}/results")
+    return spark.read.parquet(f"{store}/results")
+
+
 def evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """ROC area on the 30% holdout of the saved model and of the majority baseline.
 

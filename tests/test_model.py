@@ -4,7 +4,6 @@ of 0.1 or 0.8 that drives both its history and its label."""
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketlens.operators import model as M
 from basketlens.operators.evaluation import roc_auc
@@ -76,11 +75,14 @@ def test_importances(spark, fitted):
     assert all(imp[i].importance >= imp[i + 1].importance for i in range(3))
 
 
-def test_missing_minimum_is_not_zero(spark, fitted):
-    model, _, test = fitted
-    row = test.limit(1)
-    as_null = row.withColumn("useritem_order_days_min_n5", F.lit(None).cast("double"))
-    assert M.predict_proba(model, as_null).count() == 1
+def test_missing_minimum_is_not_zero(spark):
+    # Made-up rows: products without a minimum are bought again, those with a minimum of 0 are not.
+    rows = [(1, 0.2, 30.0, None if i % 2 else 0.0, i % 2) for i in range(200)]
+    names = "total_buy_n5 int, order_ratio_by_chance_n5 double, useritem_order_days_max_n5 double, useritem_order_days_min_n5 double, y int"
+    table = spark.createDataFrame(rows, names)
+    scored = M.predict_proba(M.fit_boosted_trees(table), table).distinct().collect()
+    score = {r.useritem_order_days_min_n5: r.probability for r in scored}
+    assert len(scored) == 2 and score[None] > 0.9 and score[0.0] < 0.1
 
 
 def test_majority_baseline(spark, fitted):

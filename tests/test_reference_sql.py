@@ -12,6 +12,7 @@ from basketlens.plans import history_jobs as HJ
 from basketlens.plans import io_jobs as IO
 from basketlens.plans import model_jobs as MJ
 from basketlens.plans import profile_jobs as PJ
+from basketlens.plans import recommend_jobs as RJ
 from tests.compare import assert_same
 
 JOBS = {
@@ -61,6 +62,7 @@ JOBS = {
     "undersample": PJ.undersample_majority,
     "stratified_folds": PJ.stratified_folds,
     "majority_baseline": MJ.majority_baseline,
+    "products_bought_together": RJ.products_bought_together,
     "add_row_index": IO.add_row_index,
     "append_table": IO.append_table,
     "validate_order_history": IO.validate_order_history,
