@@ -7,11 +7,9 @@ and every line probes the lengths and places at which a partner's segment can
 lie. Pairs that meet are verified with a bit-parallel edit distance, limited to
 the diagonals that few edits can reach.
 
-Longer lines may differ in more places. They are cut after certain letters, so
-a changed word moves no other cut, and every two neighbouring parts are a
-passage that is looked up wherever it lies in a line. The number of passages
-grows with the line. An edit changes three of them at most, so lines with more
-than ``3 * MAX_EDITS`` need no segments.
+An edit inserts, removes or replaces a word in lines of ``LONG_LINE`` words or
+more, and a character where one of the two lines is shorter. Lengths, segments
+and places count the same units.
 """
 
 from __future__ import annotations
@@ -25,11 +23,9 @@ from pyspark.sql import functions as F
 from basketlens.llm.storage import numbered, stored
 
 MAX_EDITS = 2
-EDIT_SHARE = 0.1  # of the shorter line's characters, where that is more than MAX_EDITS: one or two words of a usual line
+LONG_LINE = 20  # words, of which two are a tenth
 SHORTEST_LINE = 30  # characters; shorter lines go only if an earlier one equals them
 
-PART_END = "(?<=[pvkbgm])"
-SHORTEST_PASSAGE = 16  # characters
 LETTERS = "etainosrhdlucgm"  # counted to tell most texts apart before they are compared
 CROWD = 8  # lines with the same segment from which on they are compared where they meet, not listed as pairs
 BROADCAST_IDS = 500_000  # line ids (about 30 MB) that may be sent to all tasks; more are shuffled
@@ -63,10 +59,12 @@ def _segment(number: int, length: Column, edits: int) -> tuple[Column, Column]:
     return start.cast("int"), (short + F.when(F.lit(number) >= parts - longer, 1).otherwise(0)).cast("int")
 
 
-def _keys(text: Column, edits: int) -> tuple[Column, Column]:
-    """Hashes of a line's own segments, and of the places where it looks for others'."""
-    size = F.char_length(text)
-    key = lambda length, number, start, n: F.xxhash64(length, F.lit(number), F.substr(text, start, n))
+def _keys(unit: str, size: Column, part, edits: int) -> tuple[Column, Column]:
+    """Hashes of a line's own segments, and of the places where it looks for others'.
+
+    ``part(start, n)`` gives the line's units (words or characters) from ``start`` (from 1) on.
+    """
+    key = lambda length, number, start, n: F.xxhash64(F.lit(unit), length, F.lit(number), part(start, n))
     own, probes = [], []
     for number in range(edits + 1):
         own.append(key(size, number, *_segment(number, size, edits)))
@@ -76,17 +74,26 @@ def _keys(text: Column, edits: int) -> tuple[Column, Column]:
             low = max(-number, shorter - (edits - number))
             high = min(number, shorter + (edits - number))
             probes += [key(size - shorter, number, start + move, n) for move in range(low, high + 1)]
-    return F.array(*own), F.array(*probes)
+    return F.array(*own), F.array_distinct(F.array(*probes))
 
 
-def _passages(text: Column) -> Column:
-    """Hashes of every two neighbouring parts of a line."""
+def words_of(line: Column) -> Column:
+    """The parts of a line between single blanks."""
+    return F.split(line, " ", -1)
 
-    def joined(parts: Column) -> Column:
-        return F.transform(parts, lambda part, i: F.concat(part, F.get(parts, i + 1)))
 
-    long = F.filter(_let(F.split(text, PART_END, -1), joined), lambda p: F.char_length(p) >= SHORTEST_PASSAGE)
-    return F.array_distinct(F.transform(long, lambda p: F.xxhash64(p)))
+def _line_keys(edits: int) -> tuple[Column, Column]:
+    """``_keys`` of the column ``text``, by words for long lines and by characters for short ones.
+
+    Lines that are hardly long have both, as an edit can join or split words.
+    """
+    text, words = F.col("text"), F.col("words")
+    by_word = _keys("word", F.size(words), lambda start, n: F.slice(words, start, n), edits)
+    by_character = _keys("character", F.char_length(text), lambda start, n: F.substr(text, start, n), edits)
+    none = F.array().cast("array<bigint>")
+    long, short = F.size(words) >= LONG_LINE, F.size(words) < LONG_LINE + edits
+    own, probes = (F.concat(F.when(long, w).otherwise(none), F.when(short, c).otherwise(none)) for w, c in zip(by_word, by_character))
+    return own, probes
 
 
 def letter_counts(text: Column) -> Column:
@@ -120,12 +127,12 @@ def _after_common_start(a: Column, b: Column) -> tuple[Column, Column]:
     return F.substr(a, alike + 1), F.substr(b, alike + 1)
 
 
-def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
-    """Whether two texts are within ``edits`` insertions, deletions and substitutions.
+def _few_edits(a: Column, b: Column, gap: Column, edits: int) -> Column:
+    """Whether two arrays are within ``edits`` insertions, deletions and substitutions.
 
-    Past their common start, goes through ``b`` a character at a time. The
-    column of the edit matrix is held as two bit masks, of the places where it
-    rises and where it falls from one row to the next, for the
+    ``gap`` is how much longer ``a`` is. Goes through ``b`` one item at a time.
+    The column of the edit matrix is held as two bit masks, of the places where
+    it rises and where it falls from one row to the next, for the
     ``2 * edits + 1`` rows around the diagonal only; all of them advance in a
     few operations on the masks. Stops calculating once the edits are used up.
     """
@@ -133,7 +140,6 @@ def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
     full, top = (1 << width) - 1, 1 << width - 1
     inverse = lambda x: x.bitwiseXOR(F.lit(full))
     raised = lambda x: F.shiftleft(x, 1).bitwiseAND(F.lit(full))
-    gap = F.char_length(a) - F.char_length(b)
     goal = reduce(add, (F.when(gap == k - edits, 1 << k).otherwise(0) for k in range(width)))
     start = F.struct(
         F.lit(full - (1 << edits + 1) + 1).alias("rises"),
@@ -143,8 +149,8 @@ def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
         goal.alias("goal"),
     )
 
-    def advance(letters: Column, s: Column, c: Column) -> Column:
-        hit = lambda k: F.when(F.when(s["at"] + k >= edits, F.get(letters, s["at"] + k - edits)) == c, 1 << k).otherwise(0)
+    def advance(own: Column, s: Column, c: Column) -> Column:
+        hit = lambda k: F.when(F.when(s["at"] + k >= edits, F.get(own, s["at"] + k - edits)) == c, 1 << k).otherwise(0)
         rises = F.shiftright(s["rises"], 1).bitwiseOR(F.lit(top))
         falls = F.shiftright(s["falls"], 1)
 
@@ -166,31 +172,37 @@ def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
 
         return _let(free(reduce(add, map(hit, range(width)))), after)
 
-    def distance(texts: Column) -> Column:
-        rest_a, rest_b = texts["a"], texts["b"]
-        letters = F.filter(F.split(rest_b, ""), lambda c: c != "")
-        walk = lambda own: F.aggregate(
-            letters, start, lambda s, c: F.when(s["n"] > edits, s).otherwise(advance(own, s, c)), lambda s: s["n"]
-        )
-        return _let(F.split(rest_a, ""), walk)
+    walk = lambda own: F.aggregate(b, start, lambda s, c: F.when(s["n"] > edits, s).otherwise(advance(own, s, c)), lambda s: s["n"])
+    return F.when(F.abs(gap) <= edits, _let(a, walk) <= edits).otherwise(False)
+
 
+def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
+    """Whether two texts are within ``edits`` insertions, deletions and substitutions of characters."""
+    gap = F.char_length(a) - F.char_length(b)
+    characters = lambda text: F.filter(F.split(text, ""), lambda c: c != "")
     rest = _after_common_start(a, b)
-    return F.when(F.abs(gap) <= edits, _let(F.struct(rest[0].alias("a"), rest[1].alias("b")), distance) <= edits).otherwise(False)
+    compare = lambda texts: _few_edits(characters(texts["a"]), characters(texts["b"]), gap, edits)
+    return F.when(F.abs(gap) <= edits, _let(F.struct(rest[0].alias("a"), rest[1].alias("b")), compare)).otherwise(False)
+
+
+def within_word_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
+    """Whether two texts are within ``edits`` insertions, deletions and substitutions of words."""
+    both = F.struct(words_of(a).alias("a"), words_of(b).alias("b"))
+    return _let(both, lambda w: _few_edits(w["a"], w["b"], F.size(w["a"]) - F.size(w["b"]), edits))
 
 
-def _met_lines(lines: DataFrame, edits: int, share: float) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Where lines that share a segment or passage meet, up to the comparison of their texts.
+def _met_lines(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Where lines that share a segment meet, up to the comparison of their texts.
 
     Returns the close pairs (a, b) of segments that few lines share, ``a``
     being first in the corpus, and for the crowded ones, such as those of
     variants of one line, the lines (key_a, a, ...) that have a segment and the
     lines (key_b, b, ...) that look for it, both with their texts.
     """
-    own, probes = _keys(F.col("text"), edits)
-    cut = lines.withColumn("passages", _passages(F.col("text")))
-    keys = lambda segments: F.when(F.size("passages") > 3 * edits, F.col("passages")).otherwise(F.concat("passages", segments))
-    index = cut.select(F.struct(*ID).alias("a"), F.explode(keys(own)).alias("key"))
-    asked = cut.select(F.struct(*ID).alias("b"), F.explode(keys(F.array_distinct(probes))).alias("key"))
+    own, probes = _line_keys(edits)
+    cut = lines.select(F.struct(*ID).alias("id"), "text", words_of(F.col("text")).alias("words"))
+    index = cut.select(F.col("id").alias("a"), F.explode(own).alias("key"))
+    asked = cut.select(F.col("id").alias("b"), F.explode(probes).alias("key"))
     crowded = stored(index.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("key"), "crowded-segments")
 
     # A crowded segment takes part once, without a line, to find the lines that ask for it.
@@ -205,70 +217,59 @@ def _met_lines(lines: DataFrame, edits: int, share: float) -> tuple[DataFrame, D
     texts = stored(texts.withColumn("letters", letter_counts(F.col("text"))), "paired-lines")
     named = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"), F.col("letters").alias(f"letters_{name}"))
 
-    few = pairs.join(named("a"), "a").join(named("b"), "b").where(_close(edits, share)).select("a", "b")
+    few = pairs.join(named("a"), "a").join(named("b"), "b").where(_close(edits)).select("a", "b")
     having = index.join(crowded, "key", "left_semi").withColumnRenamed("key", "key_a").join(named("a"), "a")
     return few, having, in_crowd.join(named("b"), "b")
 
 
-def _close(edits: int, share: float) -> Column:
+def _close(edits: int) -> Column:
     """Whether ``text_a`` and ``text_b`` are within the edits for their length.
 
-    Most are told apart by their letters, and beyond ``edits`` by their words:
-    edits to a tenth of the characters leave about half of the words or more.
+    Most pairs of short lines are told apart by their letters.
     """
     a, b = F.col("text_a"), F.col("text_b")
+    long = (F.size(words_of(a)) >= LONG_LINE) & (F.size(words_of(b)) >= LONG_LINE)
     alike = letters_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * edits
-    few = alike & within_edits(a, b, edits)
-    if not share:
-        return few
-    most = (F.least(F.char_length(a), F.char_length(b)) * share).cast("int")
-    near = (most > edits) & (F.abs(F.char_length(a) - F.char_length(b)) <= most)
-    words_a, words_b = F.array_distinct(F.split(a, " ")), F.array_distinct(F.split(b, " "))
-    words = F.least(F.size(words_a), F.size(words_b))
-    related = (words < 8) | (2 * F.size(F.array_intersect(words_a, words_b)) >= words)
-    return few | (near & related & (F.call_function("levenshtein", a, b, most) >= 0))
-
-
-def near_repeats(lines: DataFrame, edits: int = MAX_EDITS, share: float = 0) -> DataFrame:
-    """Links (a, b) between all lines within ``edits`` edits; ``a`` comes first in the corpus.
-
-    With a ``share``, also between lines that differ in up to this share of
-    their characters and have a passage in common.
-    """
-    few, having, asking = _met_lines(lines, edits, share)
-    many = having.join(asking, (F.col("key_a") == F.col("key_b")) & (F.col("a") != F.col("b")) & _close(edits, share))
+    return F.when(long, within_word_edits(a, b, edits)).otherwise(alike & within_edits(a, b, edits))
+
+
+def near_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """Links (a, b) between all lines within ``edits`` edits; ``a`` comes first in the corpus."""
+    few, having, asking = _met_lines(lines, edits)
+    many = having.join(asking, (F.col("key_a") == F.col("key_b")) & (F.col("a") != F.col("b")) & _close(edits))
     return few.unionByName(many.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
 
 
-def later_repeats(lines: DataFrame, edits: int = MAX_EDITS, share: float = 0) -> DataFrame:
+def later_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """(doc_id, line) of every line that ``near_repeats`` links with an earlier one.
 
     One earlier line is enough, so a line leaves the comparison at the first
     that it finds, and variants of one line are never paired with each other.
     """
-    few, having, asking = _met_lines(lines, edits, share)
+    few, having, asking = _met_lines(lines, edits)
     # Lines look for partners of their own length or shorter, so a shorter later line is found by the earlier one.
-    meet = (F.col("key_a") == F.col("key_b")) & _close(edits, share)
+    meet = (F.col("key_a") == F.col("key_b")) & _close(edits)
     asks = asking.join(having, (F.col("a") < F.col("b")) & meet, "left_semi").select(F.col("b").alias("later"))
-    shorter = F.char_length("text_a") < F.char_length("text_b")
+    fewer_words = F.size(words_of(F.col("text_a"))) < F.size(words_of(F.col("text_b")))
+    shorter = fewer_words | (F.char_length("text_a") < F.char_length("text_b"))
     has = having.join(asking, (F.col("b") < F.col("a")) & shorter & meet, "left_semi").select(F.col("a").alias("later"))
     return few.select(F.col("b").alias("later")).unionByName(asks).unionByName(has).select("later.*").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, edits: int = MAX_EDITS, share: float = EDIT_SHARE) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, edits: int = MAX_EDITS) -> DataFrame:
     """Remove every line that an earlier line of the corpus equals or nearly equals.
 
     Lines are in the order of doc_id and place; NULL doc_ids come first. A
     line goes if an earlier one equals it, or, from ``shortest`` characters on,
-    is within ``edits`` edits, or within ``share`` of its length where they have
-    a passage in common, whether or not that one stays. Blank lines stay. All
-    columns and rows are kept, with the shortened ``text``; NULL texts stay
+    is within ``edits`` edits (of words where both have ``LONG_LINE`` words or
+    more, else of characters), whether or not that one stays. Blank lines stay.
+    All columns and rows are kept, with the shortened ``text``; NULL texts stay
     NULL. Rows that share a doc_id, or have none, are documents of their own,
     in any order.
     """
-    rows = numbered(docs)
-    lines = stored(distinct_lines(rows.select(F.struct("doc_id", "_row").alias("doc_id"), "text"), 1), "lines")
-    later = later_repeats(lines.where(F.char_length("text") >= shortest), edits, share)
+    rows = numbered(docs.select(F.struct("*").alias("row")))
+    lines = stored(distinct_lines(rows.select(F.struct("row.doc_id", "_row").alias("doc_id"), "row.text"), 1), "lines")
+    later = later_repeats(lines.where(F.char_length("text") >= shortest), edits)
     own = lines.select(*ID).join(later, ID, "left_anti")
     # Each row gets the places of the lines it keeps, as a text of 0s and 1s.
     places = own.groupBy(F.col("doc_id._row").alias("_owner")).agg(F.sort_array(F.collect_set("line")).alias("at"))
@@ -276,5 +277,6 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, edits: i
     marks = F.transform("at", lambda place, i: F.concat(F.repeat(F.lit("0"), place - before(i) - 1), F.lit("1")))
     kept = stored(places.select("_owner", F.array_join(marks, "").cast("binary").alias("_kept")), "kept-lines")
     stays = lambda line, i: is_blank(line) | F.coalesce(F.substr("_kept", i + 1, F.lit(1)) == F.lit(b"1"), F.lit(False))
+    text = F.array_join(F.filter(F.split("row.text", "\n", -1), stays), "\n").alias("text")
     joined = rows.join(kept, rows["_row"] == kept["_owner"], "left")
-    return joined.withColumn("text", F.array_join(F.filter(F.split("text", "\n", -1), stays), "\n")).select(docs.columns)
+    return joined.select(*(text if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))

@@ -112,7 +112,7 @@ def test_long_lines_with_changed_words(spark):
         rows.append((1000 + i, " ".join(line)))
     kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(kept[i] == text for i, text in rows if i < n)
-    assert sum(kept[1000 + i] == "" for i in range(n)) >= 0.95 * n
+    assert all(kept[1000 + i] == "" for i in range(n))
 
 
 def test_lines_of_rows_with_equal_or_missing_ids(spark):
@@ -124,17 +124,41 @@ def test_lines_of_rows_with_equal_or_missing_ids(spark):
     assert len(lines) == len(other) + 1
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def nearly_equal(a, b):
+    long = min(a.count(" "), b.count(" ")) + 1 >= line_dedup.LONG_LINE
+    return edit_distance(*((a.split(" "), b.split(" ")) if long else (a, b))) <= line_dedup.MAX_EDITS
+
+
 def test_crowded_lines_lose_no_link(spark):
-    # Made-up variants of one line, more than the pairwise limit, each with one or two letters changed.
-    rng = random.Random(4)
-    lines = {"".join(rng.choice("qz") if rng.random() < 0.02 else c for c in PROSE) for _ in range(70)}
-    lines = sorted(lines | {line[:50] + line[51:] for line in list(lines)[:20]})
+    # Made-up variants of a long line, a short one and one between them, more than the pairwise limit.
+    rng, lines = random.Random(4), set()
+    for base, share in ((PROSE + " and late autumn", 0.02), (" ".join(PROSE.split()[:11]), 0.02), (PROSE + " too", 0.01)):
+        for _ in range(20):
+            line = "".join(rng.choice("qz ") if rng.random() < share else c for c in base)
+            words = [w for w in line.split(" ") if rng.random() > 0.04]
+            lines |= {line, line[:40] + line[41:], " ".join(words), " ".join(["so", *words])}
+    lines = sorted(line for line in lines if len(line) >= line_dedup.SHORTEST_LINE)
+    rng.shuffle(lines)
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     distinct = line_dedup.distinct_lines(docs)
     found = {(r.a.doc_id, r.b.doc_id) for r in line_dedup.near_repeats(distinct).collect()}
-    close = docs.alias("x").join(docs.alias("y"), F.expr("x.doc_id < y.doc_id and levenshtein(x.text, y.text) <= 2"))
-    assert found == {tuple(r) for r in close.select("x.doc_id", "y.doc_id").collect()} and found
-    assert sorted(r.doc_id for r in line_dedup.later_repeats(distinct).collect()) == sorted({b for _, b in found})
+    close = {(i, j) for j, b in enumerate(lines) for i, a in enumerate(lines[:j]) if nearly_equal(a, b)}
+    assert found == close and len(close) > 200
+    assert sorted(r.doc_id for r in line_dedup.later_repeats(distinct).collect()) == sorted({b for _, b in close})
+
+
+def test_line_removal_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(7, 1, "one", "x"), (8, 2, "one\ntwo", "y")], "_row long, doc_id long, text string, _kept string")
+    assert sorted(map(tuple, line_dedup.drop_repeated_lines(docs).collect())) == [(7, 1, "one", "x"), (8, 2, "two", "y")]
 
 
 def test_simhash_groups(spark):
