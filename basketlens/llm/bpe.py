@@ -18,6 +18,7 @@ Decoding writes out the labels of the arcs.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,10 @@ BREAKS = regex.compile(r" (?=\S)")
 LOOSE_SPACE = regex.compile(r" [\s\x1c-\x1f]")
 
 NEVER = 1 << 60
-CACHED_PIECES = 300_000
-CACHED_WORDS = 500_000
-CACHED_ARCS = 500_000
+# The words that recur are few; larger caches only gather words that don't.
+CACHED_PIECES = 100_000
+CACHED_WORDS = 100_000
+CACHED_ARCS = 250_000
 LONGEST_CACHED = 48
 
 
@@ -109,8 +111,7 @@ class TokenAutomaton:
 
     def _start(self) -> None:
         if TokenAutomaton.newest is not None:
-            for cache in (TokenAutomaton.newest._arcs, TokenAutomaton.newest.words, TokenAutomaton.newest.after_space):
-                cache.clear()
+            TokenAutomaton.newest.forget()
         self._arcs = {}
         self.reach: dict[bytes, int] = {}  # length of the longest label by its first three bytes
         for label in self.vocab:
@@ -124,6 +125,11 @@ class TokenAutomaton:
             else None
         )
 
+    def forget(self) -> None:
+        """Empty the caches."""
+        for cache in (self._arcs, self.words, self.after_space):
+            cache.clear()
+
     def __getstate__(self) -> dict:
         own = dict(self.__dict__)
         for name in ("_arcs", "reach", "words", "after_space", "special_split"):
@@ -246,16 +252,18 @@ def encode_column(frame: DataFrame, text: Column, tokenizer: str) -> Column:
 
     ``tokenizer`` is the vocabulary file, read once where the job is planned;
     tasks get the compiled automaton (a few MB, fixed by the vocabulary) and
-    keep their word caches as long as their worker lives.
+    empty its caches when they end, as their workers go on to other jobs.
     """
     automaton = frame.sparkSession.sparkContext.broadcast(TokenAutomaton.load(tokenizer))
 
     @F.arrow_udf(ArrayType(IntegerType()))
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = automaton.value
-        rows = [own.encode(t.as_py()) for t in texts]  # one text at a time, to hold no second copy of the batch
-        ends = np.cumsum([0, *map(len, rows)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+        for texts in batches:
+            rows = [own.encode(t.as_py()) for t in texts]  # one text at a time, to hold no second copy of the batch
+            ends = np.cumsum([0, *map(len, rows)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+        own.forget()
 
     return encode(F.coalesce(text, F.lit("")))
 
