@@ -44,19 +44,22 @@ def is_blank(line: Column) -> Column:
 
 
 def distinct_lines(docs: DataFrame, shortest: int = SHORTEST_LINE) -> DataFrame:
-    """Every different line of ``shortest`` characters or more that isn't blank, at its first place."""
+    """Every different line of ``shortest`` characters or more that isn't blank, at its first place.
+
+    Stored with a number in ``id``, which takes less room than the place.
+    """
     lines = text_lines(docs).where((F.char_length("text") >= shortest) & ~is_blank(F.col("text")))
     first = lines.groupBy("text").agg(F.min(F.struct(*ID)).alias("at"))
-    return first.select("at.*", "text")
+    return stored(first.select("at.*", "text", F.monotonically_increasing_id().alias("id")), "lines")
 
 
-def _segment(number: int, length: Column, edits: int) -> tuple[Column, Column]:
+def _segment(number: Column, length: Column, edits: int) -> tuple[Column, Column]:
     """Start (from 1) and length of a segment of an evenly cut line."""
     parts = edits + 1
     short = F.floor(length / parts).cast("int")
-    longer = length % parts  # so many segments, the last ones, have one character more
-    start = number * short + F.greatest(number - (parts - longer), F.lit(0)) + 1
-    return start.cast("int"), (short + F.when(F.lit(number) >= parts - longer, 1).otherwise(0)).cast("int")
+    from_longer = parts - length % parts  # the last segments have one unit more
+    start = number * short + F.greatest(number - from_longer, F.lit(0)) + 1
+    return start.cast("int"), short + (number >= from_longer).cast("int")
 
 
 def _keys(unit: str, size: Column, part, edits: int) -> tuple[Column, Column]:
@@ -64,17 +67,23 @@ def _keys(unit: str, size: Column, part, edits: int) -> tuple[Column, Column]:
 
     ``part(start, n)`` gives the line's units (words or characters) from ``start`` (from 1) on.
     """
-    key = lambda length, number, start, n: F.xxhash64(F.lit(unit), length, F.lit(number), part(start, n))
-    own, probes = [], []
+    own, others = [], []
     for number in range(edits + 1):
-        own.append(key(size, number, *_segment(number, size, edits)))
+        own.append((number, 0, 0))
         for shorter in range(edits + 1):
-            start, n = _segment(number, size - shorter, edits)
             # The edits left of the segment move it by their number at most, and so do those right of it.
             low = max(-number, shorter - (edits - number))
             high = min(number, shorter + (edits - number))
-            probes += [key(size - shorter, number, start + move, n) for move in range(low, high + 1)]
-    return F.array(*own), F.array_distinct(F.array(*probes))
+            others += [(number, shorter, move) for move in range(low, high + 1)]
+
+    def key(place: Column) -> Column:
+        number, length = place["number"], size - place["shorter"]
+        start, n = _segment(number, length, edits)
+        return F.xxhash64(F.lit(unit), length, number, part(start + place["move"], n))
+
+    names = ("number", "shorter", "move")
+    listed = lambda places: F.array(*(F.struct(*(F.lit(v).alias(name) for v, name in zip(p, names))) for p in places))
+    return F.transform(listed(own), key), F.array_distinct(F.transform(listed(others), key))
 
 
 def words_of(line: Column) -> Column:
@@ -200,24 +209,26 @@ def _met_lines(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame, Data
     lines (key_b, b, ...) that look for it, both with their texts.
     """
     own, probes = _line_keys(edits)
-    cut = lines.select(F.struct(*ID).alias("id"), "text", words_of(F.col("text")).alias("words"))
+    hashes = F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))
+    cut = lines.select("id", "text", hashes.alias("words"))
     index = cut.select(F.col("id").alias("a"), F.explode(own).alias("key"))
     asked = cut.select(F.col("id").alias("b"), F.explode(probes).alias("key"))
     crowded = stored(index.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("key"), "crowded-segments")
 
     # A crowded segment takes part once, without a line, to find the lines that ask for it.
     calm = index.join(crowded, "key", "left_anti").select("key", "a")
-    marks = crowded.select("key", F.lit(None).cast(calm.schema["a"].dataType).alias("a"))
+    marks = crowded.select("key", F.lit(None).cast("long").alias("a"))
     met = stored(calm.unionByName(marks).join(asked, "key").where("a is null or a != b"), "met-lines")
     pairs = met.where("a is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     in_crowd = met.where("a is null").select(F.col("key").alias("key_b"), "b")
     wanted = stored(met.select(F.explode(F.array_compact(F.array("a", "b"))).alias("id")).distinct(), "met-ids")
     small = wanted.count() <= BROADCAST_IDS
-    texts = lines.select(F.struct(*ID).alias("id"), "text").join(F.broadcast(wanted) if small else wanted, "id", "left_semi")
-    texts = stored(texts.withColumn("letters", letter_counts(F.col("text"))), "paired-lines")
-    named = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"), F.col("letters").alias(f"letters_{name}"))
+    texts = lines.join(F.broadcast(wanted) if small else wanted, "id", "left_semi")
+    texts = stored(texts.select("id", F.struct(*ID).alias("place"), "text", letter_counts(F.col("text")).alias("letters")), "paired-lines")
+    named = lambda name: texts.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("place", "text", "letters")))
 
-    few = pairs.join(named("a"), "a").join(named("b"), "b").where(_close(edits)).select("a", "b")
+    close = pairs.join(named("a"), "a").join(named("b"), "b").where(_close(edits))
+    few = close.select(F.least("place_a", "place_b").alias("a"), F.greatest("place_a", "place_b").alias("b"))
     having = index.join(crowded, "key", "left_semi").withColumnRenamed("key", "key_a").join(named("a"), "a")
     return few, having, in_crowd.join(named("b"), "b")
 
@@ -237,7 +248,7 @@ def near_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """Links (a, b) between all lines within ``edits`` edits; ``a`` comes first in the corpus."""
     few, having, asking = _met_lines(lines, edits)
     many = having.join(asking, (F.col("key_a") == F.col("key_b")) & (F.col("a") != F.col("b")) & _close(edits))
-    return few.unionByName(many.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
+    return few.unionByName(many.select(F.least("place_a", "place_b").alias("a"), F.greatest("place_a", "place_b").alias("b"))).distinct()
 
 
 def later_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
@@ -249,10 +260,10 @@ def later_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     few, having, asking = _met_lines(lines, edits)
     # Lines look for partners of their own length or shorter, so a shorter later line is found by the earlier one.
     meet = (F.col("key_a") == F.col("key_b")) & _close(edits)
-    asks = asking.join(having, (F.col("a") < F.col("b")) & meet, "left_semi").select(F.col("b").alias("later"))
+    asks = asking.join(having, (F.col("place_a") < F.col("place_b")) & meet, "left_semi").select(F.col("place_b").alias("later"))
     fewer_words = F.size(words_of(F.col("text_a"))) < F.size(words_of(F.col("text_b")))
     shorter = fewer_words | (F.char_length("text_a") < F.char_length("text_b"))
-    has = having.join(asking, (F.col("b") < F.col("a")) & shorter & meet, "left_semi").select(F.col("a").alias("later"))
+    has = having.join(asking, (F.col("place_b") < F.col("place_a")) & shorter & meet, "left_semi").select(F.col("place_a").alias("later"))
     return few.select(F.col("b").alias("later")).unionByName(asks).unionByName(has).select("later.*").distinct()
 
 
@@ -268,7 +279,7 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, edits: i
     in any order.
     """
     rows = numbered(docs.select(F.struct("*").alias("row")))
-    lines = stored(distinct_lines(rows.select(F.struct("row.doc_id", "_row").alias("doc_id"), "row.text"), 1), "lines")
+    lines = distinct_lines(rows.select(F.struct("row.doc_id", "_row").alias("doc_id"), "row.text"), 1)
     later = later_repeats(lines.where(F.char_length("text") >= shortest), edits)
     own = lines.select(*ID).join(later, ID, "left_anti")
     # Each row gets the places of the lines it keeps, as a text of 0s and 1s.
