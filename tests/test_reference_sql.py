@@ -63,6 +63,8 @@ JOBS = {
     "stratified_folds": PJ.stratified_folds,
     "majority_baseline": MJ.majority_baseline,
     "products_bought_together": RJ.products_bought_together,
+    "context_features": RJ.build_context_features,
+    "catalog_reorder_rates": RJ.catalog_reorder_rates,
     "add_row_index": IO.add_row_index,
     "append_table": IO.append_table,
     "validate_order_history": IO.validate_order_history,
