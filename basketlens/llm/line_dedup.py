@@ -43,14 +43,24 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
-def distinct_lines(docs: DataFrame, shortest: int = SHORTEST_LINE) -> DataFrame:
-    """Every different line of ``shortest`` characters or more that isn't blank, at its first place.
+def without_equal_lines(rows: DataFrame) -> DataFrame:
+    """``rows`` (row, _row) without the lines that an earlier line equals; stored.
 
-    Stored with a number in ``id``, which takes less room than the place.
+    Lines are in the order of doc_id, row number and place. They meet by digest,
+    so no text is shuffled to find the equal ones. Blank lines stay.
     """
-    lines = text_lines(docs).where((F.char_length("text") >= shortest) & ~is_blank(F.col("text")))
-    first = lines.groupBy("text").agg(F.min(F.struct(*ID)).alias("at"))
-    return stored(first.select("at.*", "text", F.monotonically_increasing_id().alias("id")), "lines")
+    lines = rows.select("row.doc_id", "_row", F.posexplode(F.split("row.text", "\n", -1)).alias("line", "text"))
+    digest = F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest")
+    first = lines.where(~is_blank(F.col("text"))).groupBy(digest).agg(F.min(F.struct("doc_id", "_row", "line")).alias("at"))
+    # Each row gets the places of the lines it keeps, as a text of 0s and 1s.
+    places = first.groupBy(F.col("at._row").alias("_owner")).agg(F.sort_array(F.collect_set("at.line")).alias("at"))
+    before = lambda i: F.when(i == 0, -1).otherwise(F.get("at", i - 1))
+    marks = F.transform("at", lambda place, i: F.concat(F.repeat(F.lit("0"), place - before(i) - 1), F.lit("1")))
+    kept = stored(places.select("_owner", F.array_join(marks, "").cast("binary").alias("_kept")), "kept-lines")
+    stays = lambda line, i: is_blank(line) | F.coalesce(F.substr("_kept", i + 1, F.lit(1)) == F.lit(b"1"), F.lit(False))
+    text = F.array_join(F.filter(F.split("row.text", "\n", -1), stays), "\n")
+    joined = rows.join(kept, rows["_row"] == kept["_owner"], "left")
+    return stored(joined.select(F.col("row").withField("text", text).alias("row"), "_row"), "different-lines")
 
 
 def _segment(number: Column, length: Column, edits: int) -> tuple[Column, Column]:
@@ -210,6 +220,8 @@ def _met_lines(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame, Data
     """
     own, probes = _line_keys(edits)
     hashes = F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))
+    # A line is known by a hash of its text. Lines that share one only cost a comparison more.
+    lines = lines.withColumn("id", F.xxhash64("text"))
     cut = lines.select("id", "text", hashes.alias("words"))
     index = cut.select(F.col("id").alias("a"), F.explode(own).alias("key"))
     asked = cut.select(F.col("id").alias("b"), F.explode(probes).alias("key"))
@@ -245,7 +257,10 @@ def _close(edits: int) -> Column:
 
 
 def near_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Links (a, b) between all lines within ``edits`` edits; ``a`` comes first in the corpus."""
+    """Links (a, b) between all lines within ``edits`` edits; ``a`` comes first in the corpus.
+
+    ``lines`` has (doc_id, line, text), each text once.
+    """
     few, having, asking = _met_lines(lines, edits)
     many = having.join(asking, (F.col("key_a") == F.col("key_b")) & (F.col("a") != F.col("b")) & _close(edits))
     return few.unionByName(many.select(F.least("place_a", "place_b").alias("a"), F.greatest("place_a", "place_b").alias("b"))).distinct()
@@ -278,16 +293,12 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, edits: i
     NULL. Rows that share a doc_id, or have none, are documents of their own,
     in any order.
     """
-    rows = numbered(docs.select(F.struct("*").alias("row")))
-    lines = distinct_lines(rows.select(F.struct("row.doc_id", "_row").alias("doc_id"), "row.text"), 1)
-    later = later_repeats(lines.where(F.char_length("text") >= shortest), edits)
-    own = lines.select(*ID).join(later, ID, "left_anti")
-    # Each row gets the places of the lines it keeps, as a text of 0s and 1s.
-    places = own.groupBy(F.col("doc_id._row").alias("_owner")).agg(F.sort_array(F.collect_set("line")).alias("at"))
-    before = lambda i: F.when(i == 0, -1).otherwise(F.get("at", i - 1))
-    marks = F.transform("at", lambda place, i: F.concat(F.repeat(F.lit("0"), place - before(i) - 1), F.lit("1")))
-    kept = stored(places.select("_owner", F.array_join(marks, "").cast("binary").alias("_kept")), "kept-lines")
-    stays = lambda line, i: is_blank(line) | F.coalesce(F.substr("_kept", i + 1, F.lit(1)) == F.lit(b"1"), F.lit(False))
+    rows = without_equal_lines(numbered(docs.select(F.struct("*").alias("row"))))
+    lines = text_lines(rows.select(F.struct("row.doc_id", "_row").alias("doc_id"), "row.text"))
+    compared = lines.where((F.char_length("text") >= shortest) & ~is_blank(F.col("text")))
+    later = later_repeats(compared, edits).groupBy(F.col("doc_id._row").alias("_owner"))
+    gone = stored(later.agg(F.collect_set("line").alias("_gone")), "near-repeats")
+    stays = lambda line, i: F.coalesce(~F.array_contains("_gone", i), F.lit(True))
     text = F.array_join(F.filter(F.split("row.text", "\n", -1), stays), "\n").alias("text")
-    joined = rows.join(kept, rows["_row"] == kept["_owner"], "left")
+    joined = rows.join(gone, rows["_row"] == gone["_owner"], "left")
     return joined.select(*(text if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))

@@ -15,7 +15,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     without computing ``frame`` again.
     """
     path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -149,7 +149,7 @@ def test_crowded_lines_lose_no_link(spark):
     lines = sorted(line for line in lines if len(line) >= line_dedup.SHORTEST_LINE)
     rng.shuffle(lines)
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    distinct = line_dedup.distinct_lines(docs)
+    distinct = line_dedup.text_lines(docs)
     found = {(r.a.doc_id, r.b.doc_id) for r in line_dedup.near_repeats(distinct).collect()}
     close = {(i, j) for j, b in enumerate(lines) for i, a in enumerate(lines[:j]) if nearly_equal(a, b)}
     assert found == close and len(close) > 200
