@@ -223,7 +223,9 @@ def _met_lines(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame, Data
     # A line is known by a hash of its text. Lines that share one only cost a comparison more.
     lines = lines.withColumn("id", F.xxhash64("text"))
     cut = lines.select("id", "text", hashes.alias("words"))
-    index = cut.select(F.col("id").alias("a"), F.explode(own).alias("key"))
+    # Read three times, and much smaller than the texts that the segments are cut from.
+    segments = stored(cut.select("id", own.alias("own")), "segments")
+    index = segments.select(F.col("id").alias("a"), F.explode("own").alias("key"))
     asked = cut.select(F.col("id").alias("b"), F.explode(probes).alias("key"))
     crowded = stored(index.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("key"), "crowded-segments")
 
