@@ -170,13 +170,13 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def score_column(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Column:
-    """Probability that a document is of good quality, from its text alone.
+def fit_scores(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> tuple[Column, bool]:
+    """Probability that a document is of good quality, and whether there was anything to learn it from.
 
     Word vectors come from all ``docs``. The network learns from about ``most``
     labelled documents, chosen by a hash of their ids, and from none that is
     held out; a repeated id counts once. NULL texts count as empty and get a
-    score too.
+    score too. Without documents of both labels, all scores are equal.
     """
     context = docs.sparkSession.sparkContext
     vectors = context.broadcast(word_vectors(docs))
@@ -193,21 +193,28 @@ def score_column(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS)
     vectors_of = texts.select("doc_id", "quality", pooled("text").alias("x"))
     sample = vectors_of.groupBy("doc_id").agg(F.min("x").alias("x"), F.min("quality").alias("quality")).orderBy("doc_id").toPandas()
     x = np.array(sample["x"].tolist(), float).reshape(-1, DIMENSIONS)
-    network = context.broadcast(QualityNetwork(x, sample["quality"].to_numpy(float)))
+    fitted = QualityNetwork(x, sample["quality"].to_numpy(float))
+    network = context.broadcast(fitted)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(network.value.probability(pool(texts.to_pylist(), vectors.value)))
 
-    return score(F.coalesce("text", F.lit("")))
+    return score(F.coalesce("text", F.lit(""))), bool(fitted.layers)
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score (0 to 1) and predicted (1 from ``ACCEPTED`` up)."""
-    scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score_column(docs, labels).alias("score"))
+    score, _ = fit_scores(docs, labels)
+    scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts, with all their columns."""
-    return docs.where(score_column(docs, labels) >= ACCEPTED)
+    """The documents that the classifier accepts, with all their columns.
+
+    NULL and empty texts are scored like others. All documents stay if the
+    labels don't tell good from bad, as when there are none or all are equal.
+    """
+    score, learnt = fit_scores(docs, labels)
+    return docs.where(score >= ACCEPTED) if learnt else docs
