@@ -25,7 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.gaps import gap_max, gap_min, run_values
@@ -192,9 +192,12 @@ def bought_flags(prepared: PreparedHistory, n: int = WINDOW) -> DataFrame:
 
 def _runs(prepared: PreparedHistory, n: int, with_train: bool = False) -> DataFrame:
     p = _pair_slot_counts(prepared, n, with_train=with_train)
-    w = _with_window(p, prepared, n)
+    return _with_runs(_with_window(p, prepared, n), n)
+
+
+def _with_runs(window: DataFrame, n: int) -> DataFrame:
     values = run_values(_bought(n), _gap_cols(n))
-    return w.select(
+    return window.select(
         "*", *[v.alias(f"order_days_n{k}") for k, v in enumerate(values, start=1)]
     )
 
@@ -250,13 +253,16 @@ def reorder_features(
     r = _runs(prepared, n, with_train=True)
     if labeled_only:
         r = r.where(F.col("has_train"))
+    return r.select(
+        "user_id", "product_id", pair_key().alias("up_pair"), F.col("_bought_in_train").cast("int").alias("y"), *_feature_columns(n)
+    )
+
+
+def _feature_columns(n: int) -> list[Column]:
+    """The window features, from slot counts, the oldest slot, gaps and runs."""
     total = sum((F.col(f"_cnt{k}") for k in range(1, n + 1)), F.lit(0).cast("long"))
     runs = _run_cols(n)
-    return r.select(
-        "user_id",
-        "product_id",
-        pair_key().alias("up_pair"),
-        F.col("_bought_in_train").cast("int").alias("y"),
+    return [
         total.alias(f"total_buy_n{n}"),
         (total / F.lit(float(n))).alias(f"total_buy_ratio_n{n}"),
         (total / F.least(F.col("_max_slot"), F.lit(n)).cast("double")).alias(
@@ -266,6 +272,72 @@ def reorder_features(
         gap_min(runs, F.col(f"days_since_prior_order_n{n}")).alias(
             f"useritem_order_days_min_n{n}"
         ),
+    ]
+
+
+def _past_windows(prepared: PreparedHistory, n: int) -> DataFrame:
+    """Each order with the window of its user's prior orders that have a lower number.
+
+    ``order_anchor`` is the highest such number; orders without any are left out.
+    """
+    by_number = Window.partitionBy("user_id").orderBy("order_number")
+    is_prior = F.col("eval_set") == PRIOR
+    gap = F.when(is_prior, F.col("days_since_prior_order"))
+    slots = F.array(*[F.max(gap).over(by_number.rangeBetween(1 - k, 1 - k)) for k in range(1, n + 1)])
+    before = by_number.rangeBetween(Window.unboundedPreceding, -1)
+    prior_number = F.when(is_prior, F.col("order_number"))
+    o = prepared.clean_orders.withColumn("_slots", slots).select(
+        "order_id",
+        "user_id",
+        "eval_set",
+        "order_number",
+        F.max(prior_number).over(before).alias("order_anchor"),
+        F.max_by("_slots", prior_number).over(before).alias("_gaps"),
+    )
+    gaps = [F.get("_gaps", k - 1).alias(f"days_since_prior_order_n{k}") for k in range(1, n + 1)]
+    return o.where(F.col("order_anchor").isNotNull()).select("*", *gaps).drop("_gaps")
+
+
+def rolling_training_rows(prepared: PreparedHistory, n: int = WINDOW) -> DataFrame:
+    """Labelled feature rows for every order of a user, each from what came before it.
+
+    A target is a train order, or a prior order with a counted line. It gets one
+    row per product that its user bought in a prior order with a lower number;
+    ``y`` says whether the target holds the product. The features are those of
+    ``reorder_features``, had the history ended just before the target.
+
+    Each pair's purchases are gathered in one row (as long as the user has
+    orders) and meet the user's targets there, so the many rows that come out
+    are never shuffled.
+    """
+    lines = prepared.lines(prepared.order_anchor, with_train=True)
+    by_order = lines.groupBy("user_id", "product_id", "order_id", "order_number", "is_train").agg(F.count("*").alias("_n"))
+    by_number = by_order.groupBy("user_id", "product_id", "order_number").agg(
+        F.sum(F.when(~F.col("is_train"), F.col("_n"))).alias("_n"), F.collect_list("order_id").alias("_orders")
+    )
+    prior_number = F.when(F.col("_n").isNotNull(), F.col("order_number"))
+    pairs = by_number.groupBy("user_id", "product_id").agg(
+        F.min(prior_number).alias("_first"),
+        F.map_from_entries(F.collect_list(F.when(F.col("_n").isNotNull(), F.struct("order_number", "_n")))).alias("_bought"),
+        F.flatten(F.collect_list("_orders")).alias("_orders"),
+    )
+    with_lines = prepared.prior.select("order_id").distinct().withColumn("_has_line", F.lit(True))
+    targets = _past_windows(prepared, n).join(with_lines, "order_id", "left")
+    targets = targets.where((F.col("eval_set") == TRAIN) | ((F.col("eval_set") == PRIOR) & F.col("_has_line")))
+    rows = targets.join(pairs, "user_id").where(F.col("_first") < F.col("order_number"))
+    counts = [
+        F.coalesce(F.try_element_at("_bought", F.col("order_anchor") - (k - 1)), F.lit(0)).alias(f"_cnt{k}")
+        for k in range(1, n + 1)
+    ]
+    oldest = F.col("order_anchor") - F.col("_first") + 1
+    window = rows.select("*", *counts, oldest.alias("_max_slot"))
+    return _with_runs(window, n).select(
+        "user_id",
+        "order_id",
+        "order_number",
+        "product_id",
+        F.array_contains("_orders", F.col("order_id")).cast("int").alias("y"),
+        *_feature_columns(n),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from basketlens.operators import purchases
-from basketlens.operators.history import PreparedHistory
+from basketlens.operators.history import PreparedHistory, rolling_training_rows
 
 ORDERS = "order_id long, user_id long, eval_set string, order_number int, order_dow int, order_hour_of_day int, days_since_prior_order double"
 LINES = "order_id long, product_id long, add_to_cart_order int, reordered int"
@@ -60,3 +60,34 @@ def test_orders_with_the_same_number_are_no_repeats(spark):
     prepared = history(spark, [(1, 1, "prior", 1, None), (2, 1, "prior", 1, None)], [(1, 10), (2, 10)])
     total = next(r for r in rates(spark, prepared) if r.level == "all")
     assert (total.n_purchases, total.n_repeats, total.n_buyers) == (2, 0, 1)
+
+
+def due(spark, prepared):
+    found = purchases.due_products(purchases.purchase_intervals(prepared)).collect()
+    return {(r.user_id, r.product_id): tuple(r)[2:] for r in found}
+
+
+def test_due_products(spark):
+    orders = [(n, 1, "prior", n, None if n == 1 else 2.0 * n) for n in (1, 2, 3, 4)]
+    orders += [(5, 1, "train", 5, 3.0), (11, 2, "prior", 1, None), (13, 2, "prior", 3, 5.0), (14, 2, "test", 4, 9.0)]
+    # User 1 buys product 10 after 4 and 14 days; user 2 has no order 2, so the days from 1 to 3 are unknown.
+    prepared = history(spark, orders, [(1, 10), (2, 10), (2, 10), (4, 10), (3, 20), (11, 10), (13, 10), (13, 20)])
+    assert due(spark, prepared) == {
+        (1, 10): (3, 3.0, 9.0, 9.0, False),
+        (1, 20): (1, 11.0, None, None, None),
+        (2, 10): (2, 9.0, None, 9.0, True),
+        (2, 20): (1, 9.0, None, None, None),
+    }
+
+
+def test_training_rows_never_see_their_target_or_later_orders(spark):
+    orders = [(n, 1, "prior", n, None if n == 1 else float(n)) for n in range(1, 8)]
+    lines = [(1, 10), (2, 11), (3, 10), (5, 11), (6, 10), (7, 12)]
+    features = lambda kept: {
+        (r.order_id, r.product_id): tuple(r)[5:]
+        for r in rolling_training_rows(history(spark, orders[:kept], [x for x in lines if x[0] <= kept])).collect()
+    }
+    whole = features(7)
+    assert sorted(whole) == [(2, 10), (3, 10), (3, 11), (5, 10), (5, 11), (6, 10), (6, 11), (7, 10), (7, 11)]
+    early = features(5)
+    assert early == {key: value for key, value in whole.items() if key[0] <= 5}

@@ -65,6 +65,8 @@ JOBS = {
     "products_bought_together": RJ.products_bought_together,
     "context_features": RJ.build_context_features,
     "catalog_reorder_rates": RJ.catalog_reorder_rates,
+    "due_products": RJ.list_due_products,
+    "rolling_training_rows": RJ.build_rolling_training_rows,
     "add_row_index": IO.add_row_index,
     "append_table": IO.append_table,
     "validate_order_history": IO.validate_order_history,
