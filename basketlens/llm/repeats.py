@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.llm.storage import stored
@@ -29,7 +29,8 @@ from basketlens.llm.storage import stored
 LENGTH = 50
 GRAM = 16
 WIDEST = 2 * LENGTH - GRAM  # bytes of the longest piece
-SORTED_AT_ONCE = 20_000  # pieces; more only where one anchor has more
+SORTED_AT_ONCE = 20_000  # pieces; those of an anchor with more are spread by their suffixes
+COMBINED_AT_ONCE = 2_000_000  # pieces that a task holds to combine equal ones
 NO_ID = 2**63 - 1
 
 
@@ -57,31 +58,47 @@ def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _list_pieces(batches):
-    """(anchor, piece, doc) of all texts."""
+    """(anchor, piece, doc) of all texts; a piece that many documents of a task hold comes with the first."""
+
+    def combined(parts: list[tuple]) -> pa.RecordBatch:
+        anchor, piece, doc = (np.concatenate(c) for c in zip(*parts))
+        order = np.lexsort((doc, piece))
+        order = order[np.diff(piece[order], prepend=~piece[order[:1]]) != 0]
+        return pa.RecordBatch.from_arrays([pa.array(c[order]) for c in (anchor, piece, doc)], ["anchor", "piece", "doc"])
+
+    parts, n = [], 0
     for batch in batches:
-        parts = []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             data = text.encode()
             starts, ends, anchors = pieces(data)
             parts.append((anchors, _hashes(data, starts, ends), np.full(len(starts), doc, np.int64)))
-        if parts:
-            columns = [pa.array(np.concatenate(c)) for c in zip(*parts)]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "piece", "doc"])
+            n += len(starts)
+            if n >= COMBINED_AT_ONCE:
+                yield combined(parts)
+                parts, n = [], 0
+    if n:
+        yield combined(parts)
 
 
 SPAN = "doc long, row long, start long, end long, anchor long, bytes binary"
 
 
 def _compare_with_owned(batches):
-    """Spans of pieces that others own, and the owned pieces that have rivals, with their bytes."""
+    """Spans of pieces that others own, and the owned pieces that have rivals, with their bytes.
+
+    The last two bits of an owned piece say whether it has rivals, and whether
+    these are too many for one task. If so, its suffixes go out instead, cut to
+    ``LENGTH`` bytes, each under its own hash in place of the anchor.
+    """
     for batch in batches:
         rows = []
-        for doc, row, text, owned, contested in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc, row, text, owned in zip(*(c.to_pylist() for c in batch.columns)):
             data = text.encode()
             starts, ends, anchors = pieces(data)
-            hashes = _hashes(data, starts, ends)
-            mine = np.isin(hashes, np.array(owned or [], np.int64))
-            rival = mine & np.isin(hashes, np.array(contested or [], np.int64))
+            hashes = _hashes(data, starts, ends) & ~3
+            codes = np.sort(np.array(owned or [-1], np.int64))
+            code = codes[np.minimum(np.searchsorted(codes, hashes), len(codes) - 1)]
+            mine = code & ~3 == hashes
             upto = -1
             for a, b in zip(starts[~mine].tolist(), ends[~mine].tolist()):
                 if a <= upto:
@@ -89,7 +106,12 @@ def _compare_with_owned(batches):
                 else:
                     rows.append([doc, row, a, b, None, None])
                 upto = b
-            rows += [[doc, row, a, b, g, data[a:b]] for a, b, g in zip(starts[rival].tolist(), ends[rival].tolist(), anchors[rival].tolist())]
+            few, many = mine & (code & 3 == 1), mine & (code & 3 == 3)
+            rows += [[doc, row, a, b, g, data[a:b]] for a, b, g in zip(starts[few].tolist(), ends[few].tolist(), anchors[few].tolist())]
+            for a, b in zip(starts[many].tolist(), ends[many].tolist()):
+                first = np.arange(a, b - LENGTH + 1)
+                keys = _hashes(data, first, first + LENGTH).tolist()
+                rows += [[doc, row, at, at + LENGTH, key, data[at : at + LENGTH]] for at, key in zip(first.tolist(), keys)]
         kinds = [pa.int64()] * 5 + [pa.binary()]
         columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)]
         yield pa.RecordBatch.from_arrays(columns, ["doc", "row", "start", "end", "anchor", "bytes"])
@@ -158,20 +180,21 @@ def _cover_by_repeats(batches):
         yield covered(waiting)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, crowded: int = SORTED_AT_ONCE) -> DataFrame:
     """(doc, row, start, end): byte ranges of texts that hold strings of earlier documents.
 
     ``docs`` has (doc, row, text): the id that orders documents, a number that
-    tells rows apart, and the text. Ranges may overlap.
+    tells rows apart, and the text. Ranges may overlap. Anchors with more than
+    ``crowded`` different pieces are spread over several tasks.
     """
     listed = docs.select("doc", "text").mapInArrow(_list_pieces, "anchor long, piece long, doc long")
-    owners = stored(listed.groupBy("anchor", "piece").agg(F.min("doc").alias("doc")), "pieces")
-    rivals = owners.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.lit(True).alias("contested"))
-    marked = owners.join(rivals, "anchor", "left")
-    lists = marked.groupBy("doc").agg(
-        F.collect_list("piece").alias("owned"), F.collect_list(F.when(F.col("contested"), F.col("piece"))).alias("contested")
-    )
-    compared = docs.join(lists, "doc", "left").select("doc", "row", "text", "owned", "contested")
+    # One shuffle by anchor serves both the first document of each piece and the count of its rivals.
+    owners = listed.repartition("anchor").groupBy("anchor", "piece").agg(F.min("doc").alias("doc"))
+    rivals = F.count("*").over(Window.partitionBy("anchor"))
+    kind = F.when(rivals == 1, 0).when(rivals <= crowded, 1).otherwise(3)
+    code = F.col("piece").bitwiseAND(F.lit(-4)).bitwiseOR(kind.cast("long"))
+    owned = owners.select("doc", code.alias("piece")).repartition("doc").groupBy("doc").agg(F.collect_list("piece").alias("owned"))
+    compared = docs.join(owned, "doc", "left").select("doc", "row", "text", "owned")
     found = stored(compared.mapInArrow(_compare_with_owned, SPAN), "spans")
     several = found.where("anchor is not null").select("doc", "row", "start", "anchor", "bytes")
     sorted_pieces = several.repartition("anchor").sortWithinPartitions("anchor")
@@ -179,7 +202,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return found.where("anchor is null").select("doc", "row", "start", "end").unionByName(partly)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowded: int = SORTED_AT_ONCE) -> DataFrame:
     """Take out every byte inside a string of 50 bytes that an earlier document holds.
 
     Earlier means a smaller doc_id; strings are judged on the input texts.
@@ -190,7 +213,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("doc"), text.alias("text"))
     rows = rows.withColumn("row", F.xxhash64("text"))
-    spans = repeated_spans(rows.select("doc", "row", "text"))
+    spans = repeated_spans(rows.select("doc", "row", "text"), crowded)
     by_row = spans.distinct().groupBy("doc", "row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     @F.arrow_udf("struct<kept:binary,spans:array<struct<start:bigint,end:bigint>>>")

@@ -60,6 +60,17 @@ def test_repeated_strings_are_removed_to_the_byte(odd_docs):
     assert sorted(got) == sorted(want)
 
 
+def test_crowded_anchors_give_the_same_spans(spark):
+    # Made-up texts: one phrase that every text continues in its own way, and some continue alike.
+    phrase = "everybody starts with the same twenty-nine letters here, "
+    rng = random.Random(5)
+    ends = ["".join(rng.choices("abcdefgh ", k=60)) for _ in range(40)]
+    rows = [(i, ends[-i % 7][:9] + phrase[: 30 + i % 25] + ends[i % 30]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    plain, spread = ({r.doc_id: r.spans for r in repeats.remove_repeats(docs, n).collect()} for n in (10**6, 1))
+    assert plain == spread and sum(map(len, plain.values())) > 20
+
+
 def test_maximal_repeats_have_all_places():
     found = {(n, tuple(sorted(zip(t.tolist(), o.tolist())))) for n, t, o in repeats.maximal_repeats([b"xabcabd", b"yabcz", b"ab"], 2)}
     assert found == {(3, ((0, 1), (1, 1))), (2, ((0, 1), (0, 4), (1, 1), (2, 0)))}
