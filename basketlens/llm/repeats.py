@@ -6,7 +6,7 @@ up a piece of text, and equal strings lie in pieces with equal anchors,
 wherever they occur. So pieces, not suffixes, are compared over the cluster:
 
 1. A piece that an earlier document holds as well is covered from end to end.
-   This needs hashes only: each piece's hash goes to its first document.
+   This needs hashes only: documents are told which of their pieces they lost.
 2. Different pieces with the same anchor may share a part. The suffixes of
    such pieces are sorted, with the common prefixes of neighbours (an enhanced
    suffix array), and a scan with a stack finds the tree of common-prefix
@@ -30,7 +30,9 @@ LENGTH = 50
 GRAM = 16
 WIDEST = 2 * LENGTH - GRAM  # bytes of the longest piece
 SORTED_AT_ONCE = 20_000  # pieces; those of an anchor with more are spread by their suffixes
-COMBINED_AT_ONCE = 2_000_000  # pieces that a task holds to combine equal ones
+COMPARED_AT_ONCE = 2_000_000  # pieces that a task holds to find equal ones
+ODD = np.int64(0x1E3779B97F4A7C15)  # spreads documents over the anchors' range
+RIVALS, LOST, CROWDED = 1, 2, 3  # what the last two bits of a piece say to its document
 NO_ID = 2**63 - 1
 
 
@@ -58,26 +60,35 @@ def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _list_pieces(batches):
-    """(anchor, piece, doc) of all texts; a piece that many documents of a task hold comes with the first."""
+    """(anchor, piece, doc): each document's different pieces, with two free bits at the end of ``piece``.
 
-    def combined(parts: list[tuple]) -> pa.RecordBatch:
+    Where several documents of a task hold a piece, all but the first have
+    lost it already. They are marked and dealt by document, so a passage that
+    most documents hold meets in one place only once per task.
+    """
+
+    def compared(parts: list[tuple]) -> pa.RecordBatch:
         anchor, piece, doc = (np.concatenate(c) for c in zip(*parts))
         order = np.lexsort((doc, piece))
-        order = order[np.diff(piece[order], prepend=~piece[order[:1]]) != 0]
-        return pa.RecordBatch.from_arrays([pa.array(c[order]) for c in (anchor, piece, doc)], ["anchor", "piece", "doc"])
+        anchor, piece, doc = anchor[order], piece[order], doc[order]
+        again = np.append(False, piece[1:] == piece[:-1])
+        new = ~again | np.append(True, doc[1:] != doc[:-1])
+        anchor = np.where(again, doc * ODD, anchor) & ~0xFFFF  # 48 bits will do, and take less room
+        columns = (anchor, np.where(again, piece | LOST, piece), doc)
+        return pa.RecordBatch.from_arrays([pa.array(c[new]) for c in columns], ["anchor", "piece", "doc"])
 
     parts, n = [], 0
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             data = text.encode()
             starts, ends, anchors = pieces(data)
-            parts.append((anchors, _hashes(data, starts, ends), np.full(len(starts), doc, np.int64)))
+            parts.append((anchors, _hashes(data, starts, ends) & ~3, np.full(len(starts), doc, np.int64)))
             n += len(starts)
-            if n >= COMBINED_AT_ONCE:
-                yield combined(parts)
+            if n >= COMPARED_AT_ONCE:
+                yield compared(parts)
                 parts, n = [], 0
     if n:
-        yield combined(parts)
+        yield compared(parts)
 
 
 SPAN = "doc long, row long, start long, end long, anchor long, bytes binary"
@@ -86,27 +97,27 @@ SPAN = "doc long, row long, start long, end long, anchor long, bytes binary"
 def _compare_with_owned(batches):
     """Spans of pieces that others own, and the owned pieces that have rivals, with their bytes.
 
-    The last two bits of an owned piece say whether it has rivals, and whether
-    these are too many for one task. If so, its suffixes go out instead, cut to
-    ``LENGTH`` bytes, each under its own hash in place of the anchor.
+    Pieces that aren't ``told`` of are the document's own and have no rivals. If
+    the rivals are too many for one task, the piece's suffixes go out instead, cut
+    to ``LENGTH`` bytes, each under its own hash in place of the anchor.
     """
     for batch in batches:
         rows = []
-        for doc, row, text, owned in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc, row, text, told in zip(*(c.to_pylist() for c in batch.columns)):
             data = text.encode()
             starts, ends, anchors = pieces(data)
             hashes = _hashes(data, starts, ends) & ~3
-            codes = np.sort(np.array(owned or [-1], np.int64))
+            codes = np.sort(np.array(told or [0], np.int64))
             code = codes[np.minimum(np.searchsorted(codes, hashes), len(codes) - 1)]
-            mine = code & ~3 == hashes
+            kind = np.where(code & ~3 == hashes, code & 3, 0)
+            lost, few, many = kind == LOST, kind == RIVALS, kind == CROWDED
             upto = -1
-            for a, b in zip(starts[~mine].tolist(), ends[~mine].tolist()):
+            for a, b in zip(starts[lost].tolist(), ends[lost].tolist()):
                 if a <= upto:
                     rows[-1][3] = b
                 else:
                     rows.append([doc, row, a, b, None, None])
                 upto = b
-            few, many = mine & (code & 3 == 1), mine & (code & 3 == 3)
             rows += [[doc, row, a, b, g, data[a:b]] for a, b, g in zip(starts[few].tolist(), ends[few].tolist(), anchors[few].tolist())]
             for a, b in zip(starts[many].tolist(), ends[many].tolist()):
                 first = np.arange(a, b - LENGTH + 1)
@@ -188,13 +199,15 @@ def repeated_spans(docs: DataFrame, crowded: int = SORTED_AT_ONCE) -> DataFrame:
     ``crowded`` different pieces are spread over several tasks.
     """
     listed = docs.select("doc", "text").mapInArrow(_list_pieces, "anchor long, piece long, doc long")
-    # One shuffle by anchor serves both the first document of each piece and the count of its rivals.
-    owners = listed.repartition("anchor").groupBy("anchor", "piece").agg(F.min("doc").alias("doc"))
-    rivals = F.count("*").over(Window.partitionBy("anchor"))
-    kind = F.when(rivals == 1, 0).when(rivals <= crowded, 1).otherwise(3)
-    code = F.col("piece").bitwiseAND(F.lit(-4)).bitwiseOR(kind.cast("long"))
-    owned = owners.select("doc", code.alias("piece")).repartition("doc").groupBy("doc").agg(F.collect_list("piece").alias("owned"))
-    compared = docs.join(owned, "doc", "left").select("doc", "row", "text", "owned")
+    # One shuffle by anchor finds the first document of each piece and counts its rivals.
+    same, anchor = Window.partitionBy("anchor", "piece"), Window.partitionBy("anchor")
+    is_open = F.col("piece").bitwiseAND(F.lit(LOST)) == 0
+    owners = listed.repartition("anchor").withColumn("owns", is_open & (F.col("doc") == F.min("doc").over(same)))
+    rivals = F.count_if("owns").over(anchor)
+    kind = F.when(~F.col("owns"), LOST).when(rivals > crowded, CROWDED).when(rivals > 1, RIVALS).otherwise(0)
+    news = owners.withColumn("kind", kind).where("kind > 0").select("doc", F.col("piece").bitwiseOR(F.col("kind").cast("long")).alias("piece"))
+    told = news.repartition("doc").groupBy("doc").agg(F.collect_list("piece").alias("told"))
+    compared = docs.join(told, "doc", "left").select("doc", "row", "text", "told")
     found = stored(compared.mapInArrow(_compare_with_owned, SPAN), "spans")
     several = found.where("anchor is not null").select("doc", "row", "start", "anchor", "bytes")
     sorted_pieces = several.repartition("anchor").sortWithinPartitions("anchor")
