@@ -21,8 +21,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from basketlens.llm.storage import stored
 
@@ -91,6 +93,13 @@ def _list_pieces(batches):
         yield compared(parts)
 
 
+@F.arrow_udf(BinaryType())
+def packed(texts: pa.Array) -> pa.Array:
+    """Texts as compressed UTF-8, to take less room in shuffles."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([pack(t.as_py().encode()) for t in texts], pa.binary())
+
+
 SPAN = "doc long, row long, start long, end long, anchor long, bytes binary"
 
 
@@ -101,10 +110,11 @@ def _compare_with_owned(batches):
     the rivals are too many for one task, the piece's suffixes go out instead, cut
     to ``LENGTH`` bytes, each under its own hash in place of the anchor.
     """
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         rows = []
         for doc, row, text, told in zip(*(c.to_pylist() for c in batch.columns)):
-            data = text.encode()
+            data = unpack(text)
             starts, ends, anchors = pieces(data)
             hashes = _hashes(data, starts, ends) & ~3
             codes = np.sort(np.array(told or [0], np.int64))
@@ -207,7 +217,8 @@ def repeated_spans(docs: DataFrame, crowded: int = SORTED_AT_ONCE) -> DataFrame:
     kind = F.when(~F.col("owns"), LOST).when(rivals > crowded, CROWDED).when(rivals > 1, RIVALS).otherwise(0)
     news = owners.withColumn("kind", kind).where("kind > 0").select("doc", F.col("piece").bitwiseOR(F.col("kind").cast("long")).alias("piece"))
     told = news.repartition("doc").groupBy("doc").agg(F.collect_list("piece").alias("told"))
-    compared = docs.join(told, "doc", "left").select("doc", "row", "text", "told")
+    texts = docs.select("doc", "row", packed("text").alias("text"))
+    compared = texts.join(told, "doc", "left").select("doc", "row", "text", "told")
     found = stored(compared.mapInArrow(_compare_with_owned, SPAN), "spans")
     several = found.where("anchor is not null").select("doc", "row", "start", "anchor", "bytes")
     sorted_pieces = several.repartition("anchor").sortWithinPartitions("anchor")
@@ -231,9 +242,9 @@ def remove_repeats(docs: DataFrame, crowded: int = SORTED_AT_ONCE) -> DataFrame:
 
     @F.arrow_udf("struct<kept:binary,spans:array<struct<start:bigint,end:bigint>>>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = []
+        rows, unpack = [], zstandard.ZstdDecompressor().decompress
         for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-            data, runs, kept, at = text.encode(), [], [], 0
+            data, runs, kept, at = unpack(text), [], [], 0
             for s in found or []:
                 if runs and s["start"] <= runs[-1]["end"]:
                     runs[-1]["end"] = max(s["end"], runs[-1]["end"])
@@ -246,8 +257,10 @@ def remove_repeats(docs: DataFrame, crowded: int = SORTED_AT_ONCE) -> DataFrame:
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
         return pa.array(rows, pa.struct([("kept", pa.binary()), ("spans", pa.list_(span))]))
 
-    done = rows.join(by_row, ["doc", "row"], "left").withColumn("cut", cut("text", "spans"))
-    return done.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "cut.kept", "cut.spans")
+    n_bytes = F.octet_length("text").cast("long")
+    texts = rows.select("doc_id", "doc", "row", n_bytes.alias("n_bytes"), packed("text").alias("text"))
+    done = texts.join(by_row, ["doc", "row"], "left").withColumn("cut", cut("text", "spans"))
+    return done.select("doc_id", "n_bytes", "cut.kept", "cut.spans")
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:
