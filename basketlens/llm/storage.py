@@ -5,18 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.session import scratch_path
-
-
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` under the shared checkpoint folder and read it back.
-
-    Cuts the lineage: what is built on the result survives lost executors
-    without computing ``frame`` again.
-    """
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.option("compression", "zstd").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+from basketlens.sources.sinks import stored
 
 
 def numbered(docs: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.schemas import MODEL_FEATURES, VALUE_COLUMNS
+from basketlens.sources.sinks import stored
 
 
 def with_summary(df: DataFrame, summary: DataFrame) -> DataFrame:
@@ -323,12 +324,14 @@ def pca_projection(
     Inputs: total, by-chance ratio and ln(1 + x) of both day features; rows
     with a NULL input are left out. The projection is a plain linear
     expression per row (no UDF); only the 4 x 4 covariance reaches the driver.
+    Means, covariance and projection each need all rows, so the inputs are stored
+    first: ``df`` is computed once.
     """
     logged = log1p_features(df)
     complete = logged.where(
         F.greatest(*[F.col(c).isNull().cast("int") for c in PCA_INPUTS]) == 0
     )
-    z = standardize(complete, PCA_INPUTS, keys)
+    z = standardize(stored(complete.select(*keys, *PCA_INPUTS), "pca-inputs"), PCA_INPUTS, keys)
     zcols = [f"z_{c}" for c in PCA_INPUTS]
     comps = principal_components(z, zcols, k)
     projections = []

@@ -101,3 +101,24 @@ def test_profile_job_writes_every_analysis(spark, data_dir):
     assert report["histogram_days_max"] == 20 and report["value_shares"] == 2
     assert report["pca_class_histograms"] == 200
     assert all(n > 0 for n in report.values())
+
+
+def _counted(spark, n=50):
+    """Made-up feature rows, and a counter of how many were computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, 1, i % 2, i % 5, i % 7 / 7, float(i % 11), float(i % 3)) for i in range(n)]
+    schema = "user_id long, product_id long, y int, total_buy_n5 long, order_ratio_by_chance_n5 double, useritem_order_days_max_n5 double, useritem_order_days_min_n5 double"
+    return spark.createDataFrame(rows, schema).mapInArrow(count, schema), seen
+
+
+def test_pca_computes_its_input_once(spark):
+    df, seen = _counted(spark)
+    assert P.pca_projection(df).count() == 50
+    assert len(P.pca_projection(df).collect()) == 50
+    assert seen.value == 100
