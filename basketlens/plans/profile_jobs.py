@@ -11,6 +11,7 @@ from basketlens.operators.evaluation import roc_auc as _roc_auc
 from basketlens.operators.evaluation import roc_curve as _roc_curve
 from basketlens.plans.history_jobs import feature_table
 from basketlens.schemas import FEATURE_COLUMNS, MODEL_FEATURES
+from basketlens.sources.sinks import stored
 from basketlens.sources.tables import read_table
 
 
@@ -78,8 +79,9 @@ def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
     return P.pca_projection(feature_table(spark, folder))
 
 
-def _labelled_projection(spark: SparkSession, folder: str) -> DataFrame:
-    return P.pca_projection(feature_table(spark, folder), ["user_id", "product_id", "y"])
+def _labelled_projection(features: DataFrame) -> DataFrame:
+    """``y``, ``pc_1`` and ``pc_2`` of every row, stored: ranges and bins read them several times."""
+    return stored(P.pca_projection(features, ["y"]), "projection")
 
 
 def pca_class_histograms(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
@@ -87,7 +89,7 @@ def pca_class_histograms(spark: SparkSession, folder: str, bins: int = 50) -> Da
 
     Columns: component, y, bin, bin_lo, bin_hi, n.
     """
-    proj = _labelled_projection(spark, folder)
+    proj = _labelled_projection(feature_table(spark, folder))
     parts = [
         P.class_histogram(proj, pc, "y", bins).select(F.lit(pc).alias("component"), "*")
         for pc in ("pc_1", "pc_2")
@@ -97,7 +99,7 @@ def pca_class_histograms(spark: SparkSession, folder: str, bins: int = 50) -> Da
 
 def pca_hexbin_counts(spark: SparkSession, folder: str, gridsize: int = 50) -> DataFrame:
     """Per-class hexagonal counts over (pc_1, pc_2): columns y, cx, cy, n."""
-    return P.hexbin_counts(_labelled_projection(spark, folder), "pc_1", "pc_2", "y", gridsize)
+    return P.hexbin_counts(_labelled_projection(feature_table(spark, folder)), "pc_1", "pc_2", "y", gridsize)
 
 
 def hexbin_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +160,7 @@ def profile_features(spark: SparkSession, folder: str, out: str | None = None) -
     out = out or scratch_path(spark, "profile")
     write_table(feature_table(spark, folder), f"{out}/features")
     f = spark.read.parquet(f"{out}/features")
-    labelled = P.pca_projection(f, ["user_id", "product_id", "y"])
+    labelled = stored(P.pca_projection(f, ["user_id", "product_id", "y"]), "projection")
     analyses = {
         "null_counts": P.null_counts(f),
         "row_counts": P.row_counts(read_table(spark, folder, "user_orders")),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from basketlens.operators import profiling as P
 from basketlens.operators.evaluation import roc_auc, roc_curve
 from basketlens.operators.history import PreparedHistory, reorder_features
+from basketlens.plans import profile_jobs as PJ
 from tests import golden
 
 
@@ -122,3 +123,11 @@ def test_pca_computes_its_input_once(spark):
     assert P.pca_projection(df).count() == 50
     assert len(P.pca_projection(df).collect()) == 50
     assert seen.value == 100
+
+
+def test_component_histograms_compute_the_features_once(spark, monkeypatch):
+    df, seen = _counted(spark)
+    monkeypatch.setattr(PJ, "feature_table", lambda *_: df)
+    bins = PJ.pca_class_histograms(spark, "", bins=4).collect()
+    assert sum(b.n for b in bins) == 100 and len(bins) == 16
+    assert seen.value == 50
