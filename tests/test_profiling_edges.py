@@ -131,3 +131,10 @@ def test_component_histograms_compute_the_features_once(spark, monkeypatch):
     bins = PJ.pca_class_histograms(spark, "", bins=4).collect()
     assert sum(b.n for b in bins) == 100 and len(bins) == 16
     assert seen.value == 50
+
+
+def test_component_hexagons_compute_the_features_once(spark, monkeypatch):
+    df, seen = _counted(spark)
+    monkeypatch.setattr(PJ, "feature_table", lambda *_: df)
+    assert sum(c.n for c in PJ.pca_hexbin_counts(spark, "").collect()) == 50
+    assert seen.value == 50
