@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.session import checkpoint_dir
+from basketlens.sources.sinks import stored
 
 HASH_BITS = 32
 
@@ -67,10 +68,9 @@ def hash_rank_with_counts(
     """``hash_rank`` plus its small ``(classes..., _bucket, _n)`` count table,
     from which callers can derive class sizes without another pass.
 
-    The rows are checkpointed, as both the counts and the ranks need them."""
+    The rows are stored, as both the counts and the ranks need them."""
     shift = HASH_BITS - bucket_bits
-    checkpoint_dir(df.sparkSession)
-    tagged = df.withColumn("_bucket", F.shiftright(F.col(hash_col), shift)).checkpoint()
+    tagged = stored(df.withColumn("_bucket", F.shiftright(F.col(hash_col), shift)), "rows-to-rank")
     counts = tagged.groupBy(*classes, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = _offsets(counts, classes, "_bucket", "_n").drop("_n")
     joined = tagged.join(F.broadcast(offsets), [*classes, "_bucket"], "inner")

@@ -52,9 +52,21 @@ def model_store(spark: SparkSession, folder: str) -> str:
     return f"{checkpoint_dir(spark)}/models/{digest}"
 
 
+def stored_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys, label and model features of every pair, built once per input and kept in its store.
+
+    A job reads them for folds, fits, scores and areas, without going through
+    the order history each time.
+    """
+    path = f"{model_store(spark, folder)}/features"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_table(feature_table(spark, folder).select(*KEYS, "y", *M.BoostingParams().features), path)
+    return spark.read.parquet(path)
+
+
 def split_features(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(train side, test side) of the seeded 70/30 split of the feature table."""
-    f = holdout_split(feature_table(spark, folder))
+    f = holdout_split(stored_features(spark, folder))
     return (
         f.where(F.col("split") == "train").drop("split"),
         f.where(F.col("split") == "test").drop("split"),

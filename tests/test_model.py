@@ -9,6 +9,8 @@ from basketlens.operators import model as M
 from basketlens.operators.evaluation import roc_auc
 from basketlens.operators.history import PreparedHistory, reorder_features
 from basketlens.operators.sampling import holdout_split
+from basketlens.plans import model_jobs as MJ
+from basketlens.plans.history_jobs import feature_table
 from basketlens.session import scratch_path
 from tests import golden
 
@@ -90,3 +92,16 @@ def test_majority_baseline(spark, fitted):
     b = M.majority_baseline(train, test).first()
     assert b.majority_class in (0, 1) and b.auc_test == 0.5
     assert b.positive_probability == float(b.majority_class)
+
+
+def test_model_jobs_build_the_features_once(spark, monkeypatch):
+    history = planted_history(spark, users=40)
+    folder = scratch_path(spark, "planted")
+    tables = {"user_orders": history.orders, "order_products__prior": history.prior, "order_products__train": history.train}
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    built = []
+    monkeypatch.setattr(MJ, "feature_table", lambda *a: built.append(a) or feature_table(*a))
+    assert MJ.grid_search_cv(spark, folder).count() == 10
+    assert {r.model for r in MJ.evaluate_holdout(spark, folder).collect()} == {"boosted_trees", "majority_baseline"}
+    assert len(built) == 1
