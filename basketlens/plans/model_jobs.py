@@ -22,6 +22,7 @@ import basketlens
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.functions.keys import pair_key
 from basketlens.operators import model as M
 from basketlens.operators.evaluation import roc_auc
 from basketlens.operators.sampling import holdout_split, undersample
@@ -238,8 +239,8 @@ def score_all_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Score every feature row with the saved model and store the scores."""
     store = search_and_refit(spark, folder)
     model = load_best_model(spark, folder)
-    scored = M.predict_proba(model, feature_table(spark, folder)).select(
-        *KEYS, "up_pair", "probability"
+    scored = M.predict_proba(model, stored_features(spark, folder)).select(
+        *KEYS, pair_key().alias("up_pair"), "probability"
     )
     write_table(scored, f"{store}/pair_scores")
     return spark.read.parquet(f"{store}/pair_scores")

@@ -102,6 +102,8 @@ def test_model_jobs_build_the_features_once(spark, monkeypatch):
         table.write.parquet(f"{folder}/{name}.parquet")
     built = []
     monkeypatch.setattr(MJ, "feature_table", lambda *a: built.append(a) or feature_table(*a))
-    assert MJ.grid_search_cv(spark, folder).count() == 10
+    scores = MJ.score_all_pairs(spark, folder)
     assert {r.model for r in MJ.evaluate_holdout(spark, folder).collect()} == {"boosted_trees", "majority_baseline"}
     assert len(built) == 1
+    keys = ["user_id", "product_id", "up_pair"]
+    assert sorted(scores.select(*keys).collect()) == sorted(feature_table(spark, folder).select(*keys).collect())
