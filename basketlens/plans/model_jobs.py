@@ -30,7 +30,7 @@ from basketlens.plans.history_jobs import feature_table
 from basketlens.session import checkpoint_dir
 from basketlens.sources.fs import list_dir, path_exists
 from basketlens.sources.tables import read_history
-from basketlens.sources.sinks import write_table
+from basketlens.sources.sinks import stored, write_table
 
 KEYS = ["user_id", "product_id"]
 
@@ -91,8 +91,8 @@ def fit_sampled_model(spark: SparkSession, folder: str) -> DataFrame:
     ROC area. The two classes are equal only in the fitting rows.
     """
     train, test = split_features(spark, folder)
-    model = M.fit_candidate(train, sampled=True)
-    fitted_on = undersample(train)
+    fitted_on = stored(undersample(train).select("y", *M.BoostingParams().features), "sampled-rows")
+    model = M.fit_boosted_trees(fitted_on)
     scored = M.predict_proba(model, test)
     area = roc_auc(scored, "probability").first()
     fit_counts = fitted_on.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("p")).first()

@@ -104,6 +104,8 @@ def test_model_jobs_build_the_features_once(spark, monkeypatch):
     monkeypatch.setattr(MJ, "feature_table", lambda *a: built.append(a) or feature_table(*a))
     scores = MJ.score_all_pairs(spark, folder)
     assert {r.model for r in MJ.evaluate_holdout(spark, folder).collect()} == {"boosted_trees", "majority_baseline"}
+    fitting, scoring = MJ.fit_sampled_model(spark, folder).orderBy("stage").collect()
+    assert fitting.n_rows == 2 * fitting.n_positive > 0 and scoring.n_rows > scoring.n_positive
     assert len(built) == 1
     keys = ["user_id", "product_id", "up_pair"]
     assert sorted(scores.select(*keys).collect()) == sorted(feature_table(spark, folder).select(*keys).collect())
