@@ -6,6 +6,7 @@ from basketlens.operators.history import PreparedHistory, reorder_features
 from basketlens.plans.refresh import merge_features, read_feature_table, store_features, users_subset
 from basketlens.session import scratch_path
 from basketlens.sources.bucketed_table import BucketedTable, bucket_of
+from basketlens.sources.fs import list_dir
 from basketlens.streaming.features import FeatureStream, _as_events, start_feature_stream
 from basketlens.streaming.ingest import start_line_ingest, start_order_ingest
 from tests import golden
@@ -136,3 +137,31 @@ def test_reading_some_buckets_opens_only_their_folders(spark):
     bucket = h.orders.where("user_id = 22").select(bucket_of("user_id", 4).alias("b")).first()["b"]
     files = table.read(spark, schemas.FEATURES, buckets=[bucket]).inputFiles()
     assert files and all(f"bucket={bucket}/" in f for f in files)
+
+
+def test_many_small_batches_are_merged_together(spark):
+    h = golden.history(spark)
+    events = (
+        _as_events(h.orders, "order")
+        .unionByName(_as_events(h.prior, "prior"))
+        .unionByName(_as_events(h.train, "train"))
+    )
+    job = FeatureStream(scratch_path(spark, "small-batches"), buckets=4)
+    for i in range(6):
+        job.process(events.where(F.col("order_id") % 6 == i), i)
+    assert _rows(job.read(spark)) == _rows(reorder_features(PreparedHistory.of(h)))
+    assert job.table.latest_version(spark) == 5
+    merges = [e for e in list_dir(spark, f"{job.table.path}/manifest") if e.is_dir]
+    assert len(merges) <= 4
+
+
+def test_a_merge_that_stopped_half_way_counts_no_line_twice(spark, monkeypatch):
+    h = golden.history(spark)
+    lines = _as_events(h.prior, "prior").unionByName(_as_events(h.train, "train"))
+    job = FeatureStream(scratch_path(spark, "stopped"), buckets=4)
+    with monkeypatch.context() as m:
+        m.setattr(job, "_refresh", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            job.process(_as_events(h.orders, "order").unionByName(lines), 0)
+    job.process(_as_events(h.orders, "order"), 1)
+    assert _rows(job.read(spark)) == _rows(reorder_features(PreparedHistory.of(h)))
