@@ -29,7 +29,7 @@ from basketlens.operators.sampling import holdout_split, undersample
 from basketlens.plans.history_jobs import feature_table
 from basketlens.session import checkpoint_dir
 from basketlens.sources.fs import list_dir, path_exists
-from basketlens.sources.tables import read_history
+from basketlens.sources.tables import read_table
 from basketlens.sources.sinks import stored, write_table
 
 KEYS = ["user_id", "product_id"]
@@ -44,9 +44,9 @@ def model_store(spark: SparkSession, folder: str) -> str:
     changed under the same version keeps the old one. Each folder is listed
     once, however many files it holds.
     """
-    h = read_history(spark, folder)
     entries = [basketlens.__version__, repr(M.BoostingParams())]
-    files = h.orders.inputFiles() + h.prior.inputFiles() + h.train.inputFiles()
+    tables = ("user_orders", "order_products__prior", "order_products__train")
+    files = [name for table in tables for name in read_table(spark, folder, table).inputFiles()]
     for parent in sorted({unquote(name.rsplit("/", 1)[0]) for name in files}):
         entries += sorted(f"{e.path}:{e.size}:{e.modified}" for e in list_dir(spark, parent) if not e.is_dir)
     digest = hashlib.sha1("\n".join(entries).encode()).hexdigest()[:16]
