@@ -4,13 +4,19 @@ from dataclasses import replace
 
 import pytest
 
-from basketlens.operators import history
+from basketlens.operators import history, purchases
 from basketlens.sources import tables
 from tests.test_purchases import small
 
 
+def context(prepared):
+    orders = purchases.prior_orders(prepared)
+    return purchases.context_features(orders, purchases.purchases(prepared, orders))
+
+
 RESULTS = {
     "pair_keys": history.pair_keys,
+    "context_features": context,
 }
 
 
@@ -21,7 +27,7 @@ def test_parts_change_no_result(spark, name):
     assert rows(replace(few, partitions=19)) == rows(few)
 
 
-@pytest.mark.parametrize("job", [history.pair_keys, history.reorder_features])
+@pytest.mark.parametrize("job", [history.pair_keys, history.reorder_features, purchases.purchase_intervals])
 def test_parts_are_not_merged(spark, job):
     assert job(replace(small(spark), partitions=19)).rdd.getNumPartitions() == 19
 
