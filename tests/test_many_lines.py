@@ -17,6 +17,7 @@ def context(prepared):
 RESULTS = {
     "pair_keys": history.pair_keys,
     "context_features": context,
+    "due_products": lambda prepared: purchases.due_products(purchases.purchase_intervals(prepared)),
 }
 
 
