@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketlens.operators import history, purchases
 from basketlens.sources import tables
@@ -14,10 +15,20 @@ def context(prepared):
     return purchases.context_features(orders, purchases.purchases(prepared, orders))
 
 
+def catalog_rates(prepared):
+    spark = prepared.orders.sparkSession
+    catalog = spark.createDataFrame([(10, 1, 5), (11, 1, 6)], "product_id long, aisle_id long, department_id long")
+    aisles = spark.createDataFrame([(1, "fruit")], "aisle_id long, aisle string")
+    departments = spark.createDataFrame([(5, "produce")], "department_id long, department string")
+    orders = prepared.clean_orders.where(F.col("eval_set") == "prior")
+    return purchases.catalog_reorder_rates(purchases.purchases(prepared, orders), catalog, aisles, departments, prepared.partitions)
+
+
 RESULTS = {
     "pair_keys": history.pair_keys,
     "context_features": context,
     "due_products": lambda prepared: purchases.due_products(purchases.purchase_intervals(prepared)),
+    "catalog_reorder_rates": catalog_rates,
 }
 
 
