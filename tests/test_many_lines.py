@@ -26,6 +26,7 @@ def catalog_rates(prepared):
 
 RESULTS = {
     "pair_keys": history.pair_keys,
+    "reorder_features": history.reorder_features,
     "context_features": context,
     "due_products": lambda prepared: purchases.due_products(purchases.purchase_intervals(prepared)),
     "catalog_reorder_rates": catalog_rates,
