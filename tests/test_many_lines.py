@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.operators import history, purchases
+from basketlens.operators import evaluation, history, purchases
 from basketlens.sources import tables
 from tests.test_purchases import small
 
@@ -27,6 +27,7 @@ def catalog_rates(prepared):
 RESULTS = {
     "pair_keys": history.pair_keys,
     "reorder_features": history.reorder_features,
+    "roc_auc": lambda prepared: evaluation.roc_auc(history.reorder_features(prepared), "order_ratio_by_chance_n5"),
     "context_features": context,
     "due_products": lambda prepared: purchases.due_products(purchases.purchase_intervals(prepared)),
     "catalog_reorder_rates": catalog_rates,
