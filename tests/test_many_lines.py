@@ -28,6 +28,7 @@ RESULTS = {
     "pair_keys": history.pair_keys,
     "reorder_features": history.reorder_features,
     "roc_auc": lambda prepared: evaluation.roc_auc(history.reorder_features(prepared), "order_ratio_by_chance_n5"),
+    "roc_curve": lambda prepared: evaluation.roc_curve(history.reorder_features(prepared), "order_ratio_by_chance_n5"),
     "context_features": context,
     "due_products": lambda prepared: purchases.due_products(purchases.purchase_intervals(prepared)),
     "catalog_reorder_rates": catalog_rates,
