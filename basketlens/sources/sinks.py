@@ -15,7 +15,7 @@ from basketlens.session import scratch_path
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store ``df`` as Parquet at ``path`` (``mode``: overwrite, append, error)."""
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).option("compression", "zstd").parquet(path)
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:

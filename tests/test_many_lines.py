@@ -27,6 +27,7 @@ def catalog_rates(prepared):
 RESULTS = {
     "pair_keys": history.pair_keys,
     "reorder_features": history.reorder_features,
+    "rolling_training_rows": history.rolling_training_rows,
     "roc_auc": lambda prepared: evaluation.roc_auc(history.reorder_features(prepared), "order_ratio_by_chance_n5"),
     "roc_curve": lambda prepared: evaluation.roc_curve(history.reorder_features(prepared), "order_ratio_by_chance_n5"),
     "context_features": context,
