@@ -20,7 +20,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.storage import numbered, stored
+from basketlens.llm.storage import numbered_once, stored, stored_in_place
 
 MAX_EDITS = 2
 LONG_LINE = 20  # words, of which two are a tenth
@@ -60,7 +60,8 @@ def without_equal_lines(rows: DataFrame) -> DataFrame:
     stays = lambda line, i: is_blank(line) | F.coalesce(F.substr("_kept", i + 1, F.lit(1)) == F.lit(b"1"), F.lit(False))
     text = F.array_join(F.filter(F.split("row.text", "\n", -1), stays), "\n")
     joined = rows.join(kept, rows["_row"] == kept["_owner"], "left")
-    return stored(joined.select(F.col("row").withField("text", text).alias("row"), "_row"), "different-lines")
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored_in_place(joined.select(F.col("row").withField("text", text).alias("row"), "_row"), "_row", parts, "different-lines")
 
 
 def _segment(number: Column, length: Column, edits: int) -> tuple[Column, Column]:
@@ -72,11 +73,8 @@ def _segment(number: Column, length: Column, edits: int) -> tuple[Column, Column
     return start.cast("int"), short + (number >= from_longer).cast("int")
 
 
-def _keys(unit: str, size: Column, part, edits: int) -> tuple[Column, Column]:
-    """Hashes of a line's own segments, and of the places where it looks for others'.
-
-    ``part(start, n)`` gives the line's units (words or characters) from ``start`` (from 1) on.
-    """
+def _places(edits: int) -> tuple[list[tuple], list[tuple]]:
+    """(segment, how much shorter its line is, how far it moved): a line's own, and where it looks for others'."""
     own, others = [], []
     for number in range(edits + 1):
         own.append((number, 0, 0))
@@ -85,15 +83,7 @@ def _keys(unit: str, size: Column, part, edits: int) -> tuple[Column, Column]:
             low = max(-number, shorter - (edits - number))
             high = min(number, shorter + (edits - number))
             others += [(number, shorter, move) for move in range(low, high + 1)]
-
-    def key(place: Column) -> Column:
-        number, length = place["number"], size - place["shorter"]
-        start, n = _segment(number, length, edits)
-        return F.xxhash64(F.lit(unit), length, number, part(start + place["move"], n))
-
-    names = ("number", "shorter", "move")
-    listed = lambda places: F.array(*(F.struct(*(F.lit(v).alias(name) for v, name in zip(p, names))) for p in places))
-    return F.transform(listed(own), key), F.array_distinct(F.transform(listed(others), key))
+    return own, others
 
 
 def words_of(line: Column) -> Column:
@@ -101,18 +91,25 @@ def words_of(line: Column) -> Column:
     return F.split(line, " ", -1)
 
 
-def _line_keys(edits: int) -> tuple[Column, Column]:
-    """``_keys`` of the column ``text``, by words for long lines and by characters for short ones.
+def _segments(lines: DataFrame, places: list[tuple], edits: int) -> DataFrame:
+    """(id, key): hashes of the segments of lines (id, text) at ``places``.
 
-    Lines that are hardly long have both, as an edit can join or split words.
+    Long lines are cut by words and short ones by characters. Lines that are
+    hardly long are cut both ways, as an edit can join or split words.
     """
-    text, words = F.col("text"), F.col("words")
-    by_word = _keys("word", F.size(words), lambda start, n: F.slice(words, start, n), edits)
-    by_character = _keys("character", F.char_length(text), lambda start, n: F.substr(text, start, n), edits)
-    none = F.array().cast("array<bigint>")
-    long, short = F.size(words) >= LONG_LINE, F.size(words) < LONG_LINE + edits
-    own, probes = (F.concat(F.when(long, w).otherwise(none), F.when(short, c).otherwise(none)) for w, c in zip(by_word, by_character))
-    return own, probes
+    names = ("by_word", "number", "shorter", "move")
+    listed = lambda *kinds: F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(names, (k, *p)))) for k in kinds for p in places))
+    words = F.size("words")
+    wanted = F.when(words < LONG_LINE, listed(False)).when(words < LONG_LINE + edits, listed(True, False)).otherwise(listed(True))
+    cut = lines.select("id", "text", words_of(F.col("text")).alias("words"), F.char_length("text").alias("characters"))
+    # A row per place, so that one short expression, which Spark compiles, makes all keys.
+    cut = cut.select("*", F.explode(wanted).alias("at"))
+    length = F.when(F.col("at.by_word"), F.size("words")).otherwise(F.col("characters")) - F.col("at.shorter")
+    start, n = _segment(F.col("at.number"), length, edits)
+    start = start + F.col("at.move")
+    by_word = F.xxhash64(length, "at.number", F.slice("words", start, n))
+    by_character = F.xxhash64(length, "at.number", F.substr("text", start, n))
+    return cut.select("id", F.when(F.col("at.by_word"), by_word).otherwise(by_character).alias("key"))
 
 
 def letter_counts(text: Column) -> Column:
@@ -121,6 +118,15 @@ def letter_counts(text: Column) -> Column:
     return reduce(Column.bitwiseOR, (F.shiftleft(count(c) % 16, 4 * i) for i, c in enumerate(LETTERS)))
 
 
+def word_parities(words: Column) -> Column:
+    """Of the words in each of 64 hash classes, whether their number is odd, a bit each.
+
+    An edit of a word changes two bits at most.
+    """
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(w), F.lit(64)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
+
+
 def letters_apart(a: Column, b: Column) -> Column:
     """Sum of the differences of packed letter counts, each the smaller way round.
 
@@ -218,15 +224,12 @@ def _met_lines(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame, Data
     variants of one line, the lines (key_a, a, ...) that have a segment and the
     lines (key_b, b, ...) that look for it, both with their texts.
     """
-    own, probes = _line_keys(edits)
-    hashes = F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))
+    own, others = _places(edits)
     # A line is known by a hash of its text. Lines that share one only cost a comparison more.
     lines = lines.withColumn("id", F.xxhash64("text"))
-    cut = lines.select("id", "text", hashes.alias("words"))
     # Read three times, and much smaller than the texts that the segments are cut from.
-    segments = stored(cut.select("id", own.alias("own")), "segments")
-    index = segments.select(F.col("id").alias("a"), F.explode("own").alias("key"))
-    asked = cut.select(F.col("id").alias("b"), F.explode(probes).alias("key"))
+    index = stored(_segments(lines, own, edits), "segments").select(F.col("id").alias("a"), "key")
+    asked = _segments(lines, others, edits).select(F.col("id").alias("b"), "key")
     crowded = stored(index.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("key"), "crowded-segments")
 
     # A crowded segment takes part once, without a line, to find the lines that ask for it.
@@ -238,8 +241,16 @@ def _met_lines(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame, Data
     wanted = stored(met.select(F.explode(F.array_compact(F.array("a", "b"))).alias("id")).distinct(), "met-ids")
     small = wanted.count() <= BROADCAST_IDS
     texts = lines.join(F.broadcast(wanted) if small else wanted, "id", "left_semi")
-    texts = stored(texts.select("id", F.struct(*ID).alias("place"), "text", letter_counts(F.col("text")).alias("letters")), "paired-lines")
-    named = lambda name: texts.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("place", "text", "letters")))
+    told = {
+        "place": F.struct(*ID),
+        "text": F.col("text"),
+        "characters": F.char_length("text"),
+        "words": F.size(words_of(F.col("text"))),
+        "letters": letter_counts(F.col("text")),
+        "parities": word_parities(words_of(F.col("text"))),
+    }
+    texts = stored(texts.select("id", *(column.alias(name) for name, column in told.items())), "paired-lines")
+    named = lambda name: texts.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in told))
 
     close = pairs.join(named("a"), "a").join(named("b"), "b").where(_close(edits))
     few = close.select(F.least("place_a", "place_b").alias("a"), F.greatest("place_a", "place_b").alias("b"))
@@ -250,12 +261,14 @@ def _met_lines(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame, Data
 def _close(edits: int) -> Column:
     """Whether ``text_a`` and ``text_b`` are within the edits for their length.
 
-    Most pairs of short lines are told apart by their letters.
+    Most pairs are told apart by what is known of their words or letters.
     """
     a, b = F.col("text_a"), F.col("text_b")
-    long = (F.size(words_of(a)) >= LONG_LINE) & (F.size(words_of(b)) >= LONG_LINE)
-    alike = letters_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * edits
-    return F.when(long, within_word_edits(a, b, edits)).otherwise(alike & within_edits(a, b, edits))
+    apart = lambda count: F.abs(F.col(f"{count}_a") - F.col(f"{count}_b"))
+    long = F.least("words_a", "words_b") >= LONG_LINE
+    same_words = (apart("words") <= edits) & (F.bit_count(F.col("parities_a").bitwiseXOR(F.col("parities_b"))) <= 2 * edits)
+    same_letters = (apart("characters") <= edits) & (letters_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * edits)
+    return F.when(long, same_words & within_word_edits(a, b, edits)).otherwise(same_letters & within_edits(a, b, edits))
 
 
 def near_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
@@ -278,8 +291,7 @@ def later_repeats(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     # Lines look for partners of their own length or shorter, so a shorter later line is found by the earlier one.
     meet = (F.col("key_a") == F.col("key_b")) & _close(edits)
     asks = asking.join(having, (F.col("place_a") < F.col("place_b")) & meet, "left_semi").select(F.col("place_b").alias("later"))
-    fewer_words = F.size(words_of(F.col("text_a"))) < F.size(words_of(F.col("text_b")))
-    shorter = fewer_words | (F.char_length("text_a") < F.char_length("text_b"))
+    shorter = (F.col("words_a") < F.col("words_b")) | (F.col("characters_a") < F.col("characters_b"))
     has = having.join(asking, (F.col("place_b") < F.col("place_a")) & shorter & meet, "left_semi").select(F.col("place_a").alias("later"))
     return few.select(F.col("b").alias("later")).unionByName(asks).unionByName(has).select("later.*").distinct()
 
@@ -295,7 +307,7 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, edits: i
     NULL. Rows that share a doc_id, or have none, are documents of their own,
     in any order.
     """
-    rows = without_equal_lines(numbered(docs.select(F.struct("*").alias("row"))))
+    rows = without_equal_lines(numbered_once(docs.select(F.struct("*").alias("row"))))
     lines = text_lines(rows.select(F.struct("row.doc_id", "_row").alias("doc_id"), "row.text"))
     compared = lines.where((F.char_length("text") >= shortest) & ~is_blank(F.col("text")))
     later = later_repeats(compared, edits).groupBy(F.col("doc_id._row").alias("_owner"))

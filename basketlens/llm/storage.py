@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.session import scratch_path
 from basketlens.sources.sinks import stored
 
 
@@ -14,3 +15,20 @@ def numbered(docs: DataFrame) -> DataFrame:
     The numbers are stored with the rows, as computing them again could deal them differently.
     """
     return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def numbered_once(docs: DataFrame) -> DataFrame:
+    """``numbered``, dealt by ``_row``: the only time that the texts are shuffled, as joins on ``_row`` find them in place."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    return stored_in_place(rows.repartition(parts, "_row"), "_row", parts, "numbered-documents")
+
+
+def stored_in_place(frame: DataFrame, key: str, parts: int, name: str) -> DataFrame:
+    """``stored``, with the rows of each shuffle partition of ``key`` in files of their own (buckets)."""
+    spark, path = frame.sparkSession, scratch_path(frame.sparkSession, name)
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    frame.write.bucketBy(parts, key).option("compression", "zstd").option("path", path).format("parquet").saveAsTable(table)
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # takes the name only; the files stay, and ``rows`` knows them
+    return rows

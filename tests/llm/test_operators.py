@@ -149,6 +149,15 @@ def nearly_equal(a, b):
     return edit_distance(*((a.split(" "), b.split(" ")) if long else (a, b))) <= line_dedup.MAX_EDITS
 
 
+def test_word_edits_change_few_parities(spark):
+    words = [f"w{i}" for i in range(25)]
+    edited = [words[:-2], words[1:] + ["new"], ["x", *words, "y"], [w.replace("w7", "v7").replace("w9", "v9") for w in words]]
+    pairs = spark.createDataFrame([(words, other) for other in [*edited, [f"v{i}" for i in range(25)]]], "a array<string>, b array<string>")
+    apart = F.bit_count(line_dedup.word_parities(F.col("a")).bitwiseXOR(line_dedup.word_parities(F.col("b"))))
+    *near, far = [r[0] for r in pairs.select(apart).collect()]
+    assert max(near) <= 4 < far
+
+
 def test_crowded_lines_lose_no_link(spark):
     # Made-up variants of a long line, a short one and one between them, more than the pairwise limit.
     rng, lines = random.Random(4), set()
