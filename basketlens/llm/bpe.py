@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
+from basketlens.llm.caches import keep_only
+
 # The split rule of byte-level vocabularies: contractions, then runs of
 # letters, digits or other signs with one leading space, then white space.
 WORDS = regex.compile(
@@ -70,13 +72,7 @@ class _Encodings(dict):
 
 
 class TokenAutomaton:
-    """The compiled automaton of one vocabulary, with encode and decode.
-
-    Only the newest automaton of a process keeps filled caches, so a worker
-    that serves many jobs doesn't gather those of all.
-    """
-
-    newest: "TokenAutomaton | None" = None
+    """The compiled automaton of one vocabulary, with encode and decode."""
 
     def __init__(self, vocab: dict[bytes, int], merges: list[tuple[int, int, int]], special: dict[str, int]) -> None:
         """``merges`` holds (left, right, merged) token ids in merge order."""
@@ -108,22 +104,23 @@ class TokenAutomaton:
         self.vocab = {label: token for label, token in self.vocab.items() if token in made}
 
     def _start(self) -> None:
-        if TokenAutomaton.newest is not None:
-            for cache in (TokenAutomaton.newest._arcs, TokenAutomaton.newest.words, TokenAutomaton.newest.after_space):
-                cache.clear()
         self._arcs = {}
         self.reach: dict[bytes, int] = {}  # length of the longest label by its first three bytes
         for label in self.vocab:
             self.reach[label[:3]] = max(len(label), self.reach.get(label[:3], 3))
         self.words = _Encodings(lambda word: np.array(self.encode_word(word.encode()), "<i4").tobytes(), CACHED_WORDS)
         self.after_space = _Encodings(lambda piece: self._encode_piece(" " + piece), CACHED_PIECES)
-        TokenAutomaton.newest = self
+        self.keep_caches()
         self.special_split = (
             regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
             if self.special
             else None
         )
 
+    def keep_caches(self) -> None:
+        """Empty what other work has cached in this process, such as an earlier automaton."""
+        keep_only(self._arcs, self.words, self.after_space)
+
     def __getstate__(self) -> dict:
         own = dict(self.__dict__)
         for name in ("_arcs", "reach", "words", "after_space", "special_split"):
@@ -253,6 +250,7 @@ def encode_column(frame: DataFrame, text: Column, tokenizer: str) -> Column:
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         own = automaton.value
+        own.keep_caches()
         rows = [own.encode(t.as_py()) for t in texts]  # one text at a time, to hold no second copy of the batch
         ends = np.cumsum([0, *map(len, rows)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))

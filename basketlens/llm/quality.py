@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -19,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.llm.caches import keep_only
+
 # Words, and runs of other signs, which tell junk from prose.
 TOKENS = re.compile(r"\w+|[^\w\s]+")
 BUCKETS = 1 << 14
@@ -31,11 +34,12 @@ HIDDEN = 32
 REPEATED = BUCKETS - 1  # stands for a word that follows itself
 ACCEPTED = 0.7
 BATCH_TEXTS = 500
+CACHED_WORDS = 200_000
 
 
 class _Buckets(dict):
     def __missing__(self, token: str) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= CACHED_WORDS:
             self.clear()
         bucket = self[token] = zlib.crc32(token.encode()) % REPEATED
         return bucket
@@ -44,6 +48,12 @@ class _Buckets(dict):
 _bucket = _Buckets()
 
 
+def _parts(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts of an Arrow batch, few at a time, as the whole batch takes much memory in Python."""
+    keep_only(_bucket)
+    return (texts.slice(at, BATCH_TEXTS).to_pylist() for at in range(0, len(texts), BATCH_TEXTS))
+
+
 def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all words of the texts in one row, and how many each text has."""
     split = [TOKENS.findall(t) for t in texts]
@@ -66,9 +76,8 @@ def _sum_contexts(batches):
     """One task's sums of the index vectors around each bucket's words."""
     index, total = index_vectors().T.copy(), np.zeros((DIMENSIONS, BUCKETS))
     for batch in batches:
-        texts = batch.column(0).to_pylist()
-        for at in range(0, len(texts), BATCH_TEXTS):
-            words, counts = _words(texts[at : at + BATCH_TEXTS])
+        for texts in _parts(batch.column(0)):
+            words, counts = _words(texts)
             text = np.repeat(np.arange(len(counts)), counts)
             near = [(d, text[d:] == text[:-d]) for d in range(1, CONTEXT + 1) if d < len(words)]
             for k in range(DIMENSIONS):
@@ -98,11 +107,11 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     return (vectors / np.maximum(length, 1e-9) + index_vectors() / np.sqrt(NONZEROS)).astype(np.float32)
 
 
-def pool(texts: list[str], vectors: np.ndarray) -> np.ndarray:
+def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """Damped mean word vector of each text; zeros for texts without words."""
     pooled = np.zeros((len(texts), DIMENSIONS))
-    for at in range(0, len(texts), BATCH_TEXTS):
-        words, counts = _words(texts[at : at + BATCH_TEXTS])
+    for at, part in zip(range(0, len(texts), BATCH_TEXTS), _parts(texts)):
+        words, counts = _words(part)
         text = np.repeat(np.arange(len(counts)), counts)
         for k in range(DIMENSIONS):
             sums = np.bincount(text, vectors[:, k][words], len(counts))
@@ -183,7 +192,7 @@ def fit_scores(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) ->
 
     @F.arrow_udf("array<double>")
     def pooled(texts: pa.Array) -> pa.Array:
-        return pa.array(list(pool(texts.to_pylist(), vectors.value)), pa.list_(pa.float64()))
+        return pa.array(list(pool(texts, vectors.value)), pa.list_(pa.float64()))
 
     known = labels.where("quality in (0, 1)").where(~is_held_out(F.col("doc_id")))
     known = known.groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -198,7 +207,7 @@ def fit_scores(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) ->
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(network.value.probability(pool(texts.to_pylist(), vectors.value)))
+        return pa.array(network.value.probability(pool(texts, vectors.value)))
 
     return score(F.coalesce("text", F.lit(""))), bool(fitted.layers)
 
