@@ -238,6 +238,18 @@ def spell(labels: list[bytes], ids: list[int]) -> str:
     return b"".join(map(labels.__getitem__, ids)).decode("utf-8", "replace")
 
 
+def _encode_all(automaton: TokenAutomaton, texts: pa.Array) -> pa.Array:
+    automaton.keep_caches()
+    rows = [automaton.encode(t.as_py()) for t in texts]  # one text at a time, to hold no second copy of the batch
+    ends = np.cumsum([0, *map(len, rows)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+
+
+def _decode_all(labels: list[bytes], lists: pa.Array) -> pa.Array:
+    ids, ends = lists.flatten().to_numpy(), np.cumsum([0, *lists.value_lengths().to_pylist()]).tolist()
+    return pa.array([spell(labels, ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+
+
 def encode_column(frame: DataFrame, text: Column, tokenizer: str) -> Column:
     """Token ids (``array<int>``) of a text column; NULL and empty texts have none.
 
@@ -249,11 +261,7 @@ def encode_column(frame: DataFrame, text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        own = automaton.value
-        own.keep_caches()
-        rows = [own.encode(t.as_py()) for t in texts]  # one text at a time, to hold no second copy of the batch
-        ends = np.cumsum([0, *map(len, rows)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+        return _encode_all(automaton.value, texts)
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -264,20 +272,34 @@ def decode_column(frame: DataFrame, ids: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf(StringType())
     def decode(lists: pa.Array) -> pa.Array:
-        ids, ends = lists.flatten().to_numpy(), np.cumsum([0, *lists.value_lengths().to_pylist()]).tolist()
-        return pa.array([spell(labels.value, ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+        return _decode_all(labels.value, lists)
 
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
 
+def round_trip_column(frame: DataFrame, text: Column, tokenizer: str) -> Column:
+    """``encode_column`` and ``decode_column`` of its ids, as ``struct<ids:array<int>,decoded:string>``.
+
+    As two columns they take two worker processes per task, and in time each of
+    them fills the word caches. Here one process does both.
+    """
+    automaton = frame.sparkSession.sparkContext.broadcast(TokenAutomaton.load(tokenizer))
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode_all(automaton.value, texts)
+        return pa.StructArray.from_arrays([ids, _decode_all(automaton.value.labels, ids)], ["ids", "decoded"])
+
+    return both(F.coalesce(text, F.lit("")))
+
+
 def encoding_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Encode every document, decode it again, and keep sizes and SHA-256 digests.
 
     Returns doc_id, n_tokens, ids_sha256 (of the decimal ids joined by commas)
     and decoded_sha256. A NULL text counts as empty; repeated rows stay.
     """
-    encoded = docs.select("doc_id", encode_column(docs, F.col("text"), tokenizer).alias("ids"))
-    both = encoded.select("doc_id", "ids", decode_column(docs, F.col("ids"), tokenizer).alias("decoded"))
+    both = docs.select("doc_id", round_trip_column(docs, F.col("text"), tokenizer).alias("both")).select("doc_id", "both.*")
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -37,10 +37,10 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str)
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, token ids, and whether they decode to the text again."""
-    tokenizer = byte_level_vocabulary()
-    encoded = docs.select("doc_id", "text", bpe.encode_column(docs, F.col("text"), tokenizer).alias("token_ids"))
-    decoded = bpe.decode_column(docs, F.col("token_ids"), tokenizer)
-    return encoded.select("doc_id", "token_ids", (decoded == F.coalesce("text", F.lit(""))).alias("reversible"))
+    both = bpe.round_trip_column(docs, F.col("text"), byte_level_vocabulary())
+    encoded = docs.select("doc_id", "text", both.alias("both"))
+    reversible = F.col("both.decoded") == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", F.col("both.ids").alias("token_ids"), reversible.alias("reversible"))
 
 
 STAGES = [

@@ -32,6 +32,15 @@ def test_encoding_equals_the_library(spark, odd_docs, vocabulary):
     assert sorted(counted) == sorted(lengths)
 
 
+def test_encoding_and_decoding_take_one_worker(spark, odd_docs, vocabulary):
+    digests = bpe.encoding_digests(odd_docs, vocabulary)
+    assert digests._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    both = odd_docs.select("text", bpe.round_trip_column(odd_docs, F.col("text"), vocabulary).alias("both"))
+    apart = both.select("text", "both", bpe.encode_column(odd_docs, F.col("text"), vocabulary).alias("ids"))
+    apart = apart.withColumn("decoded", bpe.decode_column(odd_docs, F.col("ids"), vocabulary))
+    assert all((r.ids, r.decoded) == (r.both.ids, r.both.decoded) == (r.both.ids, r.text or "") for r in apart.collect())
+
+
 def test_automaton_on_random_words(vocabulary):
     library, own, rng = Tokenizer.from_file(vocabulary), bpe.TokenAutomaton.load(vocabulary), random.Random(1)
     for _ in range(3000):
