@@ -43,22 +43,26 @@ def pieces(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         none = np.zeros(0, np.int64)
         return none, none, none
-    raw = np.frombuffer(data, np.uint8)
-    eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(raw, 8)).view("<u8")[:, 0]
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=1)
     hashes = eight[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
     hashes = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(32)
-    anchor = np.lib.stride_tricks.sliding_window_view(hashes, LENGTH - GRAM + 1).argmin(axis=1)
-    anchor += np.arange(len(anchor))
-    first = np.flatnonzero(np.diff(anchor, prepend=-1))
-    last = np.append(first[1:], len(anchor)) - 1
-    return first, last + LENGTH, hashes[anchor[first]].view(np.int64)
+    # The smallest hash of each string: windows are joined to wider ones until they hold all its grams.
+    least, width, grams = hashes, 1, LENGTH - GRAM + 1
+    while width < grams:
+        step = min(width, grams - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    # The anchor changes with its hash, or when it is left behind and an equal gram follows.
+    changed = (least[1:] != least[:-1]) | (hashes[: len(least) - 1] == least[:-1])
+    first = np.flatnonzero(np.append(True, changed))
+    last = np.append(first[1:], len(least)) - 1
+    return first, last + LENGTH, least[first].view(np.int64)
 
 
 def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    view = memoryview(data)
-    found = (xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
-    return np.fromiter(found, np.uint64, len(starts)).view(np.int64)
+    found = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+    return np.array(found, np.uint64).view(np.int64)
 
 
 def _list_pieces(batches):

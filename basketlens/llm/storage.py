@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.session import scratch_path
-from basketlens.sources.sinks import stored
+from basketlens.sources.sinks import shuffles_freed, stored
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def stored_in_place(frame: DataFrame, key: str, parts: int, name: str) -> DataFr
     """``stored``, with the rows of each shuffle partition of ``key`` in files of their own (buckets)."""
     spark, path = frame.sparkSession, scratch_path(frame.sparkSession, name)
     table = path.rsplit("/", 1)[-1].replace("-", "_")
-    frame.write.bucketBy(parts, key).option("compression", "zstd").option("path", path).format("parquet").saveAsTable(table)
+    with shuffles_freed(spark):
+        frame.write.bucketBy(parts, key).option("compression", "zstd").option("path", path).format("parquet").saveAsTable(table)
     rows = spark.table(table)
     spark.sql(f"DROP TABLE {table}")  # takes the name only; the files stay, and ``rows`` knows them
     return rows

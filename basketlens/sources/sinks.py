@@ -7,15 +7,38 @@ session's shared checkpoint folder); nothing is written next to inputs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens import schemas
 from basketlens.session import scratch_path
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark removes a query's shuffle files as soon as the query has ended.
+
+    Else they stay until the driver happens to collect garbage, so that a job
+    of several steps can hold the shuffles of all of them on disk.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store ``df`` as Parquet at ``path`` (``mode``: overwrite, append, error)."""
-    df.write.mode(mode).option("compression", "zstd").parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.mode(mode).option("compression", "zstd").parquet(path)
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -25,7 +48,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     without computing ``frame`` again.
     """
     path = scratch_path(frame.sparkSession, name)
-    frame.write.option("compression", "zstd").parquet(path)
+    write_table(frame, path, "error")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

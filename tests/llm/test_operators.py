@@ -69,6 +69,19 @@ def test_repeated_strings_are_removed_to_the_byte(odd_docs):
     assert sorted(got) == sorted(want)
 
 
+def test_pieces_hold_each_string_once_with_its_own_anchor():
+    rng = random.Random(7)
+    texts = [bytes(rng.choices(letters, k=size)) for letters in (b"ab", b"etaoin shrdlu") for size in (49, 50, 51, 84, 85, 700)]
+    for data in [*texts, b"a" * 300, b"abc" * 90 + b"z" * 200]:
+        starts, ends, anchors = (c.tolist() for c in repeats.pieces(data))
+        assert all(e - s <= repeats.WIDEST for s, e in zip(starts, ends))
+        strings = [i for s, e in zip(starts, ends) for i in range(s, e - repeats.LENGTH + 1)]
+        assert strings == list(range(len(data) - repeats.LENGTH + 1))
+        for s, e, anchor in zip(starts, ends, anchors):
+            for i in range(s, e - repeats.LENGTH + 1):
+                assert repeats.pieces(data[i : i + repeats.LENGTH])[2].tolist() == [anchor]
+
+
 def test_crowded_anchors_give_the_same_spans(spark):
     # Made-up texts: one phrase that every text continues in its own way, and some continue alike.
     phrase = "everybody starts with the same twenty-nine letters here, "

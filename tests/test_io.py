@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from basketlens import schemas
 from basketlens.operators.history import PreparedHistory, reorder_features
 from basketlens.session import scratch_path
 from basketlens.sources.csv_ingest import add_row_index, ingest_csv_dir, normalize_columns
-from basketlens.sources.sinks import append_table, export_csv, materialize, read_features, write_table
+from basketlens.sources.sinks import append_table, export_csv, materialize, read_features, stored, write_table
 from tests import golden
 
 
@@ -88,3 +89,15 @@ def test_materialize_replaces(spark):
     again = materialize(f, "features_test", "derived_test")
     assert again.count() == len(golden.EXPECTED)
     assert spark.table("features_test").count() == len(golden.EXPECTED)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, kept = shuffles(), spark.conf.get(setting)
+    stored(spark.range(1000).repartition(3, "id"), "shuffled-numbers")
+    until = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < until:  # files are removed in the background
+        time.sleep(0.2)
+    assert not shuffles() - before and spark.conf.get(setting) == kept
