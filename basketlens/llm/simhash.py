@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from basketlens.llm.components import connected_components
-from basketlens.llm.storage import numbered, stored
+from basketlens.llm.storage import numbered, only_rows, stored
 
 SHINGLE = 3
 MAX_BITS = 2
@@ -215,4 +215,4 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     prints = rows.select(order.alias("at"), fingerprint_column(F.col("text")).alias("fp"))
     groups = _grouped(prints.groupBy("fp").agg(F.min("at").alias("first")), MAX_BITS)
     chosen = groups.groupBy("component").agg(F.min("first").alias("first")).select("first._row")
-    return rows.join(stored(chosen, "chosen-rows"), "_row", "left_semi").select(docs.columns)
+    return only_rows(rows, chosen).select(docs.columns)

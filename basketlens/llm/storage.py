@@ -24,6 +24,24 @@ def numbered_once(docs: DataFrame) -> DataFrame:
     return stored_in_place(rows.repartition(parts, "_row"), "_row", parts, "numbered-documents")
 
 
+def only_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Those rows of a ``numbered`` table whose ``_row`` is in ``chosen``, a table of one column.
+
+    Texts stay where they are, however many rows are chosen: every task gets the
+    chosen numbers as bitmaps. 32,768 numbers that follow each other share one of
+    4 KB, so a billion rows take some 125 MB.
+    """
+    number = F.col(chosen.columns[0])
+    bitmaps = chosen.groupBy(F.bitmap_bucket_number(number).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")
+    )
+    bitmaps = stored(bitmaps, "chosen-rows")
+    at = F.bitmap_bit_position(rows["_row"])
+    byte = F.conv(F.hex(F.substring(bitmaps["bits"], F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(rows["_row"]) == bitmaps["bucket"])
+    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*(rows[f"`{c}`"] for c in rows.columns))
+
+
 def stored_in_place(frame: DataFrame, key: str, parts: int, name: str) -> DataFrame:
     """``stored``, with the rows of each shuffle partition of ``key`` in files of their own (buckets)."""
     spark, path = frame.sparkSession, scratch_path(frame.sparkSession, name)
