@@ -114,32 +114,40 @@ def _compare_with_owned(batches):
     the rivals are too many for one task, the piece's suffixes go out instead, cut
     to ``LENGTH`` bytes, each under its own hash in place of the anchor.
     """
+
+    def add(columns: list[list], doc: int, row: int, starts: np.ndarray, ends: np.ndarray, anchors: list, parts: list) -> None:
+        n = len(parts)
+        for column, values in zip(columns, ([doc] * n, [row] * n, starts.tolist(), ends.tolist(), anchors, parts)):
+            column += values
+
     unpack = zstandard.ZstdDecompressor().decompress
+    kinds = [pa.int64()] * 5 + [pa.binary()]
     for batch in batches:
-        rows = []
-        for doc, row, text, told in zip(*(c.to_pylist() for c in batch.columns)):
+        columns: list[list] = [[] for _ in kinds]
+        all_told, sizes = batch.column(3).flatten().to_numpy(), batch.column(3).value_lengths().fill_null(0)
+        upto = np.cumsum(sizes.to_numpy()).tolist()
+        for doc, row, text, since, until in zip(*(c.to_pylist() for c in batch.columns[:3]), [0, *upto], upto):
+            if since == until:
+                continue
             data = unpack(text)
             starts, ends, anchors = pieces(data)
             hashes = _hashes(data, starts, ends) & ~3
-            codes = np.sort(np.array(told or [0], np.int64))
+            codes = np.sort(all_told[since:until])
             code = codes[np.minimum(np.searchsorted(codes, hashes), len(codes) - 1)]
             kind = np.where(code & ~3 == hashes, code & 3, 0)
             lost, few, many = kind == LOST, kind == RIVALS, kind == CROWDED
-            upto = -1
-            for a, b in zip(starts[lost].tolist(), ends[lost].tolist()):
-                if a <= upto:
-                    rows[-1][3] = b
-                else:
-                    rows.append([doc, row, a, b, None, None])
-                upto = b
-            rows += [[doc, row, a, b, g, data[a:b]] for a, b, g in zip(starts[few].tolist(), ends[few].tolist(), anchors[few].tolist())]
+            if lost.any():  # spans that touch are joined
+                a, b = starts[lost], ends[lost]
+                apart = a[1:] > b[:-1]
+                a, b = a[np.append(True, apart)], b[np.append(apart, True)]
+                add(columns, doc, row, a, b, [None] * len(a), [None] * len(a))
+            a, b = starts[few], ends[few]
+            add(columns, doc, row, a, b, anchors[few].tolist(), [data[i:j] for i, j in zip(a.tolist(), b.tolist())])
             for a, b in zip(starts[many].tolist(), ends[many].tolist()):
                 first = np.arange(a, b - LENGTH + 1)
                 keys = _hashes(data, first, first + LENGTH).tolist()
-                rows += [[doc, row, at, at + LENGTH, key, data[at : at + LENGTH]] for at, key in zip(first.tolist(), keys)]
-        kinds = [pa.int64()] * 5 + [pa.binary()]
-        columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)]
-        yield pa.RecordBatch.from_arrays(columns, ["doc", "row", "start", "end", "anchor", "bytes"])
+                add(columns, doc, row, first, first + LENGTH, keys, [data[i : i + LENGTH] for i in first.tolist()])
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc", "row", "start", "end", "anchor", "bytes"])
 
 
 def maximal_repeats(texts: list[bytes], shortest: int = LENGTH) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -169,14 +177,16 @@ def maximal_repeats(texts: list[bytes], shortest: int = LENGTH) -> Iterator[tupl
     if not len(long):
         return
     runs = np.split(long, np.flatnonzero(np.diff(long) > 1) + 1)
+    # Members of an interval follow the same byte if no change lies between the first and the last.
+    changes = np.cumsum(np.append(0, left[1:] != left[:-1])).tolist()
+    starts_text = (left < 0).tolist()
     for run in runs:  # neighbours from run[0] to run[-1] + 1 share a long prefix
         open_intervals: list[tuple[int, int]] = []
         for at, size in zip([*run.tolist(), int(run[-1]) + 1], [*common[run].tolist(), 0]):
             begin = at
             while open_intervals and open_intervals[-1][0] > size:
                 length, begin = open_intervals.pop()
-                before = left[begin : at + 1]
-                if before.min() < 0 or (before != before[0]).any():
+                if starts_text[begin] or changes[begin] != changes[at]:
                     yield length, text[begin : at + 1], offset[begin : at + 1]
             if size and (not open_intervals or open_intervals[-1][0] < size):
                 open_intervals.append((size, begin))
@@ -185,22 +195,32 @@ def maximal_repeats(texts: list[bytes], shortest: int = LENGTH) -> Iterator[tupl
 def _cover_by_repeats(batches):
     """Spans that occur in an earlier document, from pieces in the order of their anchors."""
 
-    def covered(rows: list[tuple]) -> pa.RecordBatch:
-        docs = np.array([r[0] for r in rows])
-        found = []
-        for length, which, offset in maximal_repeats([r[4] for r in rows]):
-            later = docs[which] > docs[which].min()
-            found += [(*rows[k][:2], rows[k][2] + o, rows[k][2] + o + length) for k, o in zip(which[later].tolist(), offset[later].tolist())]
-        columns = [pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 4)]
-        return pa.RecordBatch.from_arrays(columns, ["doc", "row", "start", "end"])
-
-    waiting: list[tuple] = []
+    def covered(parts: list[tuple]) -> pa.RecordBatch:
+        docs, rows, starts = (np.concatenate(c) for c in list(zip(*parts))[:3])
+        repeats = list(maximal_repeats([text for part in parts for text in part[4]]))
+        if not repeats:
+            return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 4, ["doc", "row", "start", "end"])
+        lengths, which, offsets = zip(*repeats)
+        sizes = np.array([len(w) for w in which])
+        which, offset, length = np.concatenate(which), np.concatenate(offsets), np.repeat(lengths, sizes)
+        first = np.minimum.reduceat(docs[which], np.cumsum(sizes) - sizes)
+        later = docs[which] > np.repeat(first, sizes)
+        which, start = which[later], (starts[which] + offset)[later]
+        columns = (docs[which], rows[which], start, start + length[later])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "row", "start", "end"])
+
+    waiting, n = [], 0  # parts of batches: doc, row, start, anchor, bytes
     for batch in batches:
-        for r in zip(*(c.to_pylist() for c in batch.columns)):
-            if len(waiting) >= SORTED_AT_ONCE and waiting[-1][3] != r[3]:
-                yield covered(waiting)
-                waiting = []
-            waiting.append(r)
+        part = (*(c.to_numpy() for c in batch.columns[:4]), batch.column(4).to_pylist())
+        anchors, at = part[3], 0
+        news = np.flatnonzero(np.append(not waiting or waiting[-1][3][-1] != anchors[:1], anchors[1:] != anchors[:-1]))
+        for cut in news.tolist():  # where another anchor begins
+            if n + cut - at >= SORTED_AT_ONCE:
+                yield covered([*waiting, tuple(c[at:cut] for c in part)])
+                waiting, n, at = [], 0, cut
+        if at < len(anchors):
+            waiting.append(tuple(c[at:] for c in part))
+            n += len(anchors) - at
     if waiting:
         yield covered(waiting)
 
